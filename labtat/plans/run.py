@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labtat.operators import fact as fact_ops
-from labtat.operators import sla
+from labtat.operators import intake, qc, quality, sla
 from labtat.sources.tables import load_tables
 
 
@@ -76,3 +76,114 @@ def miss_pareto_by_site(spark: SparkSession, path: str) -> DataFrame:
 
 def check_hit_band(spark: SparkSession, path: str) -> DataFrame:
     return sla.check_hit_band(_fact(spark, path))
+
+
+# QC proximity
+
+def qc_near_fail(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return qc.qc_near_fail(fact_ops.fact_from(t), t.qc_events)
+
+
+def qc_impact(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return qc.qc_impact(fact_ops.fact_from(t), t.qc_events)
+
+
+def qc_uplift(spark: SparkSession, path: str) -> DataFrame:
+    return qc.qc_uplift(qc_impact(spark, path))
+
+
+def qc_impact_by_bench(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return qc.qc_impact_by_bench(fact_ops.fact_from(t), t.qc_events)
+
+
+def qc_impact_by_shift(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return qc.qc_impact_by_shift(fact_ops.fact_from(t), t.qc_events)
+
+
+def near_fail_miss_share(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return qc.near_fail_miss_share(fact_ops.fact_from(t), t.qc_events)
+
+
+def check_near_fail_share(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return qc.check_near_fail_share(t.results, t.analytes, t.qc_events)
+
+
+# Intake
+
+def hour_timeline(spark: SparkSession, path: str) -> DataFrame:
+    return intake.hour_timeline(load_tables(spark, path).specimens)
+
+
+def hourly_intake(spark: SparkSession, path: str) -> DataFrame:
+    return intake.hourly_intake(load_tables(spark, path).specimens)
+
+
+def hourly_intake_by_site(spark: SparkSession, path: str) -> DataFrame:
+    return intake.hourly_intake_by_site(load_tables(spark, path).specimens)
+
+
+def rolling_intake(spark: SparkSession, path: str) -> DataFrame:
+    return intake.rolling_intake(load_tables(spark, path).specimens)
+
+
+def rolling_intake_clock(spark: SparkSession, path: str) -> DataFrame:
+    return intake.rolling_intake_clock(load_tables(spark, path).specimens)
+
+
+def transfer_suspects(spark: SparkSession, path: str) -> DataFrame:
+    return intake.transfer_suspects(load_tables(spark, path).specimens)
+
+
+def transfer_suspect_sla(spark: SparkSession, path: str) -> DataFrame:
+    return intake.transfer_suspect_sla(_fact(spark, path))
+
+
+def check_evening_share(spark: SparkSession, path: str) -> DataFrame:
+    return intake.check_evening_share(load_tables(spark, path).specimens)
+
+
+# Data quality
+
+def check_clock_skew(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_clock_skew(load_tables(spark, path).specimens)
+
+
+def check_negative_tat(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return quality.check_negative_tat(t.results, t.specimens)
+
+
+def check_row_rules(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_row_rules(load_tables(spark, path))
+
+
+def check_primary_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_primary_keys(load_tables(spark, path))
+
+
+def check_foreign_keys(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_foreign_keys(load_tables(spark, path))
+
+
+def check_repeated_rows(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_repeated_rows(load_tables(spark, path))
+
+
+def check_stale_reports(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return quality.check_stale_reports(t.specimens, t.results)
+
+
+def code_variant_audit(spark: SparkSession, path: str) -> DataFrame:
+    return quality.code_variant_audit(load_tables(spark, path))
+
+
+def late_loads_audit(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return quality.late_loads_audit(t.specimens, t.results)
