@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labtat.operators import fact as fact_ops
-from labtat.operators import intake, qc, quality, sla
+from labtat.operators import enrich, intake, maintenance, percentiles, qc, quality, sla
 from labtat.sources.tables import load_tables
 
 
@@ -187,3 +187,101 @@ def code_variant_audit(spark: SparkSession, path: str) -> DataFrame:
 def late_loads_audit(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return quality.late_loads_audit(t.specimens, t.results)
+
+
+# Percentiles
+
+def tat_percentiles(spark: SparkSession, path: str) -> DataFrame:
+    return percentiles.tat_percentiles_by_analyte(_fact(spark, path))
+
+
+def tat_percentiles_by_priority(spark: SparkSession, path: str) -> DataFrame:
+    return percentiles.tat_percentiles_by_priority(_fact(spark, path))
+
+
+def tat_percentiles_by_site(spark: SparkSession, path: str) -> DataFrame:
+    return percentiles.tat_percentiles_by_site(_fact(spark, path))
+
+
+def tat_percentiles_by_analyte_shift(spark: SparkSession, path: str) -> DataFrame:
+    return percentiles.tat_percentiles_by_analyte_shift(_fact(spark, path))
+
+
+def tat_outliers(spark: SparkSession, path: str) -> DataFrame:
+    return percentiles.tat_outliers(_fact(spark, path))
+
+
+def tat_percentiles_approx(spark: SparkSession, path: str) -> DataFrame:
+    return percentiles.tat_percentiles_by_analyte_approx(_fact(spark, path))
+
+
+def tat_percentiles_by_site_approx(spark: SparkSession, path: str) -> DataFrame:
+    return percentiles.tat_percentiles_by_site_approx(_fact(spark, path))
+
+
+def distinct_patients_by_site_approx(spark: SparkSession, path: str) -> DataFrame:
+    return intake.distinct_patients_by_site_approx(load_tables(spark, path).specimens)
+
+
+# Calibration and maintenance
+
+def calibrate_results(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    factors = maintenance.p95_scale_factors(fact_ops.fact_from(t))
+    return maintenance.calibrate_results(t.results, t.specimens, factors)
+
+
+def backfill_reported_ts(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return maintenance.backfill_reported_ts(t.specimens, t.results)
+
+
+def calibrate_until_in_band(spark: SparkSession, path: str) -> DataFrame:
+    return maintenance.calibrate_until_in_band(_fact(spark, path))
+
+
+# Enrichment from the lab's rules
+
+PATIENT_SALT = "lab-salt-01"
+
+
+def qc_schedule(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return enrich.qc_schedule(t.analytes, t.qc_events)
+
+
+def qc_schedule_adherence(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return enrich.qc_schedule_adherence(t.analytes, t.qc_events)
+
+
+def pseudonymize_patients(spark: SparkSession, path: str) -> DataFrame:
+    return enrich.pseudonymize_patients(load_tables(spark, path).specimens, PATIENT_SALT)
+
+
+def expected_receipt(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return (enrich.expected_receipt(t.specimens, t.collection_sites)
+            .select("specimen_id", "source_site", "collected_ts", "expected_received_ts"))
+
+
+def receipt_delay_vs_expected(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return enrich.receipt_delay_vs_expected(t.specimens, t.collection_sites)
+
+
+def expected_processing(spark: SparkSession, path: str) -> DataFrame:
+    return (enrich.expected_processing(_fact(spark, path))
+            .select("result_id", "proc_factor", "batch_wait_min", "base_min", "expected_verified_ts"))
+
+
+def apply_qc_hold(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    expected = enrich.expected_processing(fact_ops.fact_from(t))
+    return (enrich.apply_qc_hold(expected, t.qc_events)
+            .select("result_id", "expected_verified_ts", "held", "held_ts"))
+
+
+def tat_vs_expected(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return enrich.tat_vs_expected(fact_ops.fact_from(t), t.qc_events)
