@@ -10,8 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labtat.operators import fact as fact_ops
-from labtat.operators import enrich, intake, maintenance, percentiles, qc, quality, sla
-from labtat.sources.tables import load_tables
+from labtat.operators import enrich, intake, maintenance, percentiles, qc, quality, scorecard, sla
+from labtat.plans import jobs
+from labtat.session import scratch_dir
+from labtat.sources.sinks import write_parquet
+from labtat.sources.tables import load_tables, table_row_counts
+from labtat.sources.views import register_views, sql_file_query, view_row_counts
 
 
 def _fact(spark: SparkSession, path: str) -> DataFrame:
@@ -226,14 +230,20 @@ def distinct_patients_by_site_approx(spark: SparkSession, path: str) -> DataFram
 # Calibration and maintenance
 
 def calibrate_results(spark: SparkSession, path: str) -> DataFrame:
+    """Write the what-if results as a new table in the shared scratch area and read it back."""
     t = load_tables(spark, path)
     factors = maintenance.p95_scale_factors(fact_ops.fact_from(t))
-    return maintenance.calibrate_results(t.results, t.specimens, factors)
+    out = scratch_dir(spark, "results_calibrated")
+    write_parquet(maintenance.calibrate_results(t.results, t.specimens, factors), out)
+    return spark.read.parquet(out)
 
 
 def backfill_reported_ts(spark: SparkSession, path: str) -> DataFrame:
+    """Write the backfilled specimens as a table in the shared scratch area and read it back."""
     t = load_tables(spark, path)
-    return maintenance.backfill_reported_ts(t.specimens, t.results)
+    out = scratch_dir(spark, "specimens_backfilled")
+    write_parquet(maintenance.backfill_reported_ts(t.specimens, t.results), out)
+    return spark.read.parquet(out)
 
 
 def calibrate_until_in_band(spark: SparkSession, path: str) -> DataFrame:
@@ -285,3 +295,74 @@ def apply_qc_hold(spark: SparkSession, path: str) -> DataFrame:
 def tat_vs_expected(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return enrich.tat_vs_expected(fact_ops.fact_from(t), t.qc_events)
+
+
+# Scorecard
+
+def _cells(spark: SparkSession, path: str) -> DataFrame:
+    return sla.sla_by_analyte_shift(_fact(spark, path))
+
+
+def sla_matrix(spark: SparkSession, path: str) -> DataFrame:
+    return scorecard.sla_matrix(_cells(spark, path))
+
+
+def sla_cell_mean(spark: SparkSession, path: str) -> DataFrame:
+    return scorecard.sla_cell_mean(_cells(spark, path))
+
+
+def sla_top_cells(spark: SparkSession, path: str) -> DataFrame:
+    return scorecard.sla_top_cells(_cells(spark, path))
+
+
+def sla_bottom_cells(spark: SparkSession, path: str) -> DataFrame:
+    return scorecard.sla_bottom_cells(_cells(spark, path))
+
+
+def sla_shift_summary(spark: SparkSession, path: str) -> DataFrame:
+    return scorecard.sla_shift_summary(_cells(spark, path))
+
+
+def sla_insights(spark: SparkSession, path: str) -> DataFrame:
+    return scorecard.sla_insights(_cells(spark, path))
+
+
+# Whole jobs
+
+def load_lab_tables(spark: SparkSession, path: str) -> DataFrame:
+    return table_row_counts(load_tables(spark, path))
+
+
+def lab_ingest(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.lab_ingest(load_tables(spark, path), scratch_dir(spark, "lab_ingest"))
+
+
+def sla_report_export(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.sla_report_export(load_tables(spark, path), scratch_dir(spark, "sla_reports"))
+
+
+def analyte_shift_scorecard_report(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.analyte_shift_scorecard_report(spark, load_tables(spark, path), jobs.SCORECARD_SQL_FILE,
+                                               scratch_dir(spark, "scorecard"))
+
+
+def data_sanity_report(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.data_sanity_report(load_tables(spark, path))
+
+
+def register_sla_views(spark: SparkSession, path: str) -> DataFrame:
+    names = register_views(load_tables(spark, path))
+    return view_row_counts(spark, names)
+
+
+def sql_file_analyte_shift(spark: SparkSession, path: str) -> DataFrame:
+    register_views(load_tables(spark, path))
+    return sql_file_query(spark, jobs.SCORECARD_SQL_FILE)
+
+
+def fact_table_build(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.fact_table_build(load_tables(spark, path), scratch_dir(spark, "sla_fact"))
+
+
+def sla_by_day_as_loaded(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.sla_by_day_as_loaded(load_tables(spark, path))
