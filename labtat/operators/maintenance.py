@@ -116,3 +116,39 @@ def calibrate_until_in_band(fact: DataFrame, band=(0.90, 0.96), clamp=(0.70, 1.3
         st = status(cur)
     return st.select("analyte_code", "sla_min", F.lit(rounds).cast("int").alias("rounds"),
                      minutes_1dp(F.col("_x100_0")).alias("p95_min"), "in_band").orderBy("analyte_code")
+
+
+# ------------------------------------------------------------ table upkeep
+
+def latest_per_key(df: DataFrame, key: str, order_col: str = "loaded_ts") -> DataFrame:
+    """One row per key: the one with the greatest ``order_col`` (copies collapse).
+
+    ``max_by`` over a struct keeps the whole row in one aggregate buffer per key,
+    so the reduction is partial (map-side) and no key's rows are gathered.
+    """
+    cols = [c for c in df.columns if c != key]
+    packed = F.struct(*[F.col(c) for c in cols])
+    return (df.groupBy(key).agg(F.max_by(packed, F.struct(F.col(order_col), packed)).alias("_row"))
+            .select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+            .select(*df.columns))
+
+
+def merge_by_key(base: DataFrame, batch: DataFrame, key: str, order_col: str = "loaded_ts") -> DataFrame:
+    """Upsert: batch rows replace base rows with the same key, new keys are inserted,
+    other base rows stay.  Merging the same batch again gives the same table."""
+    incoming = latest_per_key(batch, key, order_col)
+    kept = base.join(incoming.select(key), key, "left_anti")
+    return kept.unionByName(incoming.select(*base.columns))
+
+
+def assign_keys(existing: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Give each new row a fresh key above the largest existing one.
+
+    Keys are ``max + 1 + monotonically_increasing_id()``: unique across tasks
+    without a global sort.  Persist the result (write it) before child rows use
+    it, so a recomputation cannot hand out different keys.
+    """
+    top = existing.agg(F.max(key).alias("_top")).first()["_top"]
+    base = int(top) if top is not None else 0
+    return (new.withColumn(key, F.lit(base + 1) + F.monotonically_increasing_id())
+            .select(*existing.columns))
