@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from labtat.operators import fact as fact_ops
-from labtat.operators import enrich, intake, maintenance, percentiles, qc, quality, scorecard, sla
+import datetime as dt
+
+from pyspark.ml import PipelineModel
+
+from labtat.operators import enrich, intake, maintenance, models, percentiles, qc, quality, scorecard, sla
 from labtat.plans import jobs
 from labtat.session import scratch_dir
 from labtat.sources.sinks import write_parquet
@@ -366,3 +370,45 @@ def fact_table_build(spark: SparkSession, path: str) -> DataFrame:
 
 def sla_by_day_as_loaded(spark: SparkSession, path: str) -> DataFrame:
     return jobs.sla_by_day_as_loaded(load_tables(spark, path))
+
+
+# Learned models
+
+# Results received before this instant train the turnaround models; later ones are scored.
+MODEL_CUTOFF = dt.datetime(2025, 5, 12, tzinfo=dt.timezone.utc)
+# Intake forecast: eleven training weeks, then two forecast weeks.
+FORECAST_TRAIN = (dt.datetime(2025, 3, 3, tzinfo=dt.timezone.utc), dt.datetime(2025, 5, 19, tzinfo=dt.timezone.utc))
+FORECAST_TEST = (dt.datetime(2025, 5, 19, tzinfo=dt.timezone.utc), dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc))
+
+
+def tat_miss_classifier(spark: SparkSession, path: str) -> DataFrame:
+    train, test = models.split_at(_fact(spark, path), MODEL_CUTOFF)
+    where = scratch_dir(spark, "miss_model")
+    models.fit_miss_classifier(train).write().overwrite().save(where)
+    return models.score_miss(PipelineModel.load(where), test)
+
+
+def tat_minutes_regression(spark: SparkSession, path: str) -> DataFrame:
+    train, test = models.split_at(_fact(spark, path), MODEL_CUTOFF)
+    where = scratch_dir(spark, "tat_model")
+    models.fit_tat_regression(train).write().overwrite().save(where)
+    return models.score_tat(PipelineModel.load(where), test)
+
+
+def intake_forecast(spark: SparkSession, path: str) -> DataFrame:
+    specimens = load_tables(spark, path).specimens
+    train = models.hourly_counts(specimens, *FORECAST_TRAIN)
+    profile = models.fit_weekly_profile(train)
+    test_hours = models.hourly_counts(specimens.limit(0), *FORECAST_TEST).select("hr")
+    return models.forecast_hours(profile, test_hours)
+
+
+def proc_factor_fit(spark: SparkSession, path: str) -> DataFrame:
+    return models.fit_proc_factors(_fact(spark, path))
+
+
+def qc_hold_detection(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    fact = fact_ops.fact_from(t)
+    held = enrich.apply_qc_hold(enrich.expected_processing(fact), t.qc_events)
+    return models.detect_qc_holds(held).orderBy("result_id")
