@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from labtat.sources.schemas import RESULTS, SPECIMENS
+
 USER_KEY = "spark.labtat.jdbc.user"
 PASSWORD_KEY = "spark.labtat.jdbc.password"
 DRIVER_KEY = "spark.labtat.jdbc.driver"
@@ -51,7 +53,7 @@ def key_bounds(spark: SparkSession, url: str, source: str, column: str, props: d
     """Smallest and largest key of a table or a parenthesised query, read from the database."""
     row = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {source}) b",
                           properties=props).first()
-    return row["lo"], row["hi"]
+    return row[0], row[1]
 
 
 def read_table(spark: SparkSession, url: str, source: str, schema: StructType, key: str,
@@ -63,3 +65,15 @@ def read_table(spark: SparkSession, url: str, source: str, schema: StructType, k
     preds = range_predicates(key, int(lo), int(hi), slices) if lo is not None else ["1 = 1"]
     raw = spark.read.jdbc(url, source, predicates=preds, properties=props)
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_results(spark: SparkSession, url: str, source: str = "results", slices: int = 8,
+                 props: dict[str, str] | None = None) -> DataFrame:
+    """The results table (or a query over it) from a database, sliced by ``result_id``."""
+    return read_table(spark, url, source, RESULTS, "result_id", slices, props)
+
+
+def read_specimens(spark: SparkSession, url: str, source: str = "specimens", slices: int = 8,
+                   props: dict[str, str] | None = None) -> DataFrame:
+    """The specimens table from a database, sliced by ``specimen_id`` ranges."""
+    return read_table(spark, url, source, SPECIMENS, "specimen_id", slices, props)
