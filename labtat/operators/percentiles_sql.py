@@ -57,3 +57,16 @@ FROM f JOIN fe ON f.analyte_code = fe.analyte_code
 WHERE CAST(f.tat_us AS HUGEINT) * 10000 > fe.fence
 ORDER BY f.analyte_code, tat_min DESC, f.result_id
 """
+
+# Calibration factors: the unrounded p95 in minutes, the band target for u = 0.5 and the
+# factor target / p95 clamped to [0.70, 1.30]; a zero p95 takes the upper clamp.
+P95_SCALE_FACTORS_SQL = FACT_CTE_SQL + _sorted_lists("analyte_code, sla_min") + f"""
+, p AS (
+  SELECT analyte_code, sla_min, CAST({_x100(95)} AS DOUBLE) / 6000000000 AS p95_min,
+         CAST(sla_min AS DOUBLE) * 0.90 + CAST(sla_min AS DOUBLE) * (0.96 - 0.90) * 0.5 AS target_p95
+  FROM g
+)
+SELECT analyte_code, sla_min, p95_min, target_p95,
+       greatest(0.70, least(1.30, coalesce(target_p95 / nullif(p95_min, 0), 1.30))) AS scale_factor
+FROM p
+"""

@@ -233,6 +233,11 @@ def distinct_patients_by_site_approx(spark: SparkSession, path: str) -> DataFram
 
 # Calibration and maintenance
 
+def p95_scale_factors(spark: SparkSession, path: str) -> DataFrame:
+    """Per test, the factor that moves its 95th percentile turnaround into the target band."""
+    return maintenance.p95_scale_factors(_fact(spark, path))
+
+
 def calibrate_results(spark: SparkSession, path: str) -> DataFrame:
     """Write the what-if results as a new table in the shared scratch area and read it back."""
     t = load_tables(spark, path)

@@ -14,6 +14,7 @@ CASES = [
     ("tat_percentiles_by_analyte_shift", run.tat_percentiles_by_analyte_shift,
      percentiles_sql.TAT_PERCENTILES_BY_ANALYTE_SHIFT_SQL, True),
     ("tat_outliers", run.tat_outliers, percentiles_sql.TAT_OUTLIERS_SQL, True),
+    ("p95_scale_factors", run.p95_scale_factors, percentiles_sql.P95_SCALE_FACTORS_SQL, False),
     ("qc_schedule", run.qc_schedule, enrich_sql.QC_SCHEDULE_SQL, True),
     ("qc_schedule_adherence", run.qc_schedule_adherence, enrich_sql.QC_SCHEDULE_ADHERENCE_SQL, True),
     ("pseudonymize_patients", run.pseudonymize_patients, enrich_sql.PSEUDONYMIZE_PATIENTS_SQL, False),
