@@ -7,9 +7,11 @@ is the receipt shift, by UTC hour.
 
 Plan at scale: results and specimens are both hash-partitioned on
 ``specimen_id`` once; repeated rows collapse inside that partitioning (rows
-equal in their key are copies, so a distinct over the needed columns is one
-row per key) and the sort-merge join on ``specimen_id`` reuses it without a
-second shuffle.  The test table is broadcast behind a row-count check.
+equal in their key are copies, so keeping one row per key drops only copies;
+deduplicating specimens on their key rather than on whole rows lets Catalyst
+prune every specimen column a query does not use) and the sort-merge
+join on ``specimen_id`` reuses it without a second shuffle.  The test table is
+broadcast behind a row-count check.
 """
 
 from __future__ import annotations
@@ -29,15 +31,24 @@ SLA_RESULT_COLUMNS = ["result_id", "specimen_id", "source_site", "shift", "analy
 
 
 def distinct_results(results: DataFrame, columns=None) -> DataFrame:
-    """One row per stored result, partitioned by ``specimen_id`` for the fact join."""
+    """One row per stored result, partitioned by ``specimen_id`` for the fact join.
+
+    The key ``result_id`` is itself among the columns, so deduplicating whole
+    rows (a hash aggregate) prunes as much as deduplicating on the key would.
+    """
     cols = list(columns or RESULT_COLUMNS)
     return results.select(*cols).repartition("specimen_id").distinct()
 
 
 def distinct_specimens(specimens: DataFrame, columns=None) -> DataFrame:
-    """One row per stored specimen, partitioned by ``specimen_id``."""
+    """One row per stored specimen, partitioned by ``specimen_id``.
+
+    Deduplicating on the key keeps the other columns as plain aggregates, so
+    those a query never reads are pruned from the scan and the shuffle.
+    """
     cols = list(columns or SPECIMEN_COLUMNS)
-    return specimens.select(*cols).repartition("specimen_id").distinct()
+    rows = specimens.select(*cols).repartition("specimen_id")
+    return rows.dropDuplicates(["specimen_id"]) if "specimen_id" in cols else rows.distinct()
 
 
 def analyte_lookup(analytes: DataFrame) -> DataFrame:
