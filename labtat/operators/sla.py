@@ -155,5 +155,35 @@ def check_hit_band(fact: DataFrame, lo: float = 0.80, hi: float = 0.99) -> DataF
                .orderBy("analyte_code"))
 
 
+def sla_by_bench(fact: DataFrame) -> DataFrame:
+    """SLA triple per bench of the test, best first (ties by bench).
+
+    The bench is the unit that is staffed and runs QC, so this is where a
+    target miss becomes a staffing or instrument question.
+    """
+    return summarize(fact, ["bench"]).orderBy(F.col("sla_hit_pct").desc(), _order("bench", "last"))
+
+
+def tat_stage_breakdown(fact: DataFrame) -> DataFrame:
+    """Per (site, test): mean transport and in-lab minutes and transport's share of the total.
+
+    Transport runs from collection to lab receipt, in-lab time from receipt to
+    verification (the turnaround the target measures).  The share is
+    ``100 x sum(transport) / sum(transport + in-lab)``, exact to 2 decimals,
+    null when the total is zero.  Only partial sums per group are shuffled.
+    """
+    transport_us = F.unix_micros("received_ts") - F.unix_micros("collected_ts")
+    agg = fact.groupBy("source_site", "analyte_code").agg(
+        sum_us(transport_us).alias("_transport"),
+        sum_us(F.col("tat_us")).alias("_in_lab"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    return (agg.select("source_site", "analyte_code", "n",
+                       mean_minutes(F.col("_transport"), F.col("n")).alias("avg_transport_min"),
+                       mean_minutes(F.col("_in_lab"), F.col("n")).alias("avg_in_lab_min"),
+                       pct(F.col("_transport"), F.col("_transport") + F.col("_in_lab")).alias("transport_share_pct"))
+            .orderBy(_order("source_site", "last"), "analyte_code"))
+
+
 def weekend_flag(fact: DataFrame) -> DataFrame:
     return fact.withColumn("weekend", is_weekend("received_ts"))

@@ -123,3 +123,32 @@ CHECK_HIT_BAND_SQL = FACT_CTE_SQL + """
 SELECT analyte_code, CAST(hits AS DOUBLE) / n AS hit FROM m
 WHERE hits * 100 < 80 * n OR hits * 100 > 99 * n ORDER BY analyte_code
 """
+
+SLA_BY_BENCH_SQL = FACT_CTE_SQL + f"""
+SELECT bench, {_MEAN} AS avg_tat_min, {_PCT} AS sla_hit_pct, COUNT(*) AS n
+FROM f GROUP BY bench ORDER BY sla_hit_pct DESC, bench NULLS LAST
+"""
+
+
+def _mean_of(total: str) -> str:
+    """Mean minutes (1 decimal, half away from zero) of a microsecond sum over COUNT(*)."""
+    return (f"CAST(sign({total}) * ((20 * abs({total}) + COUNT(*) * 60000000) "
+            f"// (COUNT(*) * 120000000)) AS DOUBLE) / 10")
+
+
+# Transport (collection to receipt) against in-lab time (receipt to verification).
+TAT_STAGE_BREAKDOWN_SQL = FACT_CTE_SQL + f"""
+, g AS (
+  SELECT source_site, analyte_code, COUNT(*) AS n,
+         {_mean_of("SUM(CAST(epoch_us(received_ts) - epoch_us(collected_ts) AS HUGEINT))")} AS avg_transport_min,
+         {_mean_of("SUM(CAST(tat_us AS HUGEINT))")} AS avg_in_lab_min,
+         SUM(CAST(epoch_us(received_ts) - epoch_us(collected_ts) AS HUGEINT)) AS tr,
+         SUM(CAST(epoch_us(received_ts) - epoch_us(collected_ts) AS HUGEINT)) + SUM(CAST(tat_us AS HUGEINT)) AS tot
+  FROM f GROUP BY source_site, analyte_code
+)
+SELECT source_site, analyte_code, n, avg_transport_min, avg_in_lab_min,
+       CASE WHEN tot <> 0 THEN
+         sign(tr) * sign(tot) * CAST((20000 * abs(tr) + abs(tot)) // (2 * abs(tot)) AS DOUBLE) / 100
+       END AS transport_share_pct
+FROM g ORDER BY source_site NULLS LAST, analyte_code
+"""

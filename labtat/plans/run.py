@@ -86,6 +86,14 @@ def check_hit_band(spark: SparkSession, path: str) -> DataFrame:
     return sla.check_hit_band(_fact(spark, path))
 
 
+def sla_by_bench(spark: SparkSession, path: str) -> DataFrame:
+    return sla.sla_by_bench(_fact(spark, path))
+
+
+def tat_stage_breakdown(spark: SparkSession, path: str) -> DataFrame:
+    return sla.tat_stage_breakdown(_fact(spark, path))
+
+
 # QC proximity
 
 def qc_near_fail(spark: SparkSession, path: str) -> DataFrame:

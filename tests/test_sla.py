@@ -22,6 +22,8 @@ CASES = [
     ("miss_pareto", run.miss_pareto, sla_sql.MISS_PARETO_SQL, True),
     ("miss_pareto_by_site", run.miss_pareto_by_site, sla_sql.MISS_PARETO_BY_SITE_SQL, True),
     ("check_hit_band", run.check_hit_band, sla_sql.CHECK_HIT_BAND_SQL, True),
+    ("sla_by_bench", run.sla_by_bench, sla_sql.SLA_BY_BENCH_SQL, True),
+    ("tat_stage_breakdown", run.tat_stage_breakdown, sla_sql.TAT_STAGE_BREAKDOWN_SQL, True),
 ]
 
 
