@@ -155,6 +155,12 @@ def check_hit_band(fact: DataFrame, lo: float = 0.80, hi: float = 0.99) -> DataF
                .orderBy("analyte_code"))
 
 
+def sla_by_hour_of_day(fact: DataFrame) -> DataFrame:
+    """SLA triple per UTC hour of receipt (0-23), finer than the three shifts."""
+    return (summarize(fact.withColumn("receipt_hour", F.hour("received_ts")), ["receipt_hour"])
+            .orderBy("receipt_hour"))
+
+
 def sla_by_bench(fact: DataFrame) -> DataFrame:
     """SLA triple per bench of the test, best first (ties by bench).
 

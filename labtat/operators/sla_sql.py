@@ -124,6 +124,13 @@ SELECT analyte_code, CAST(hits AS DOUBLE) / n AS hit FROM m
 WHERE hits * 100 < 80 * n OR hits * 100 > 99 * n ORDER BY analyte_code
 """
 
+SLA_BY_HOUR_OF_DAY_SQL = FACT_CTE_SQL + f"""
+SELECT CAST(((epoch_us(received_ts) % 86400000000 + 86400000000) % 86400000000) // 3600000000 AS INTEGER)
+         AS receipt_hour,
+       {_MEAN} AS avg_tat_min, {_PCT} AS sla_hit_pct, COUNT(*) AS n
+FROM f GROUP BY receipt_hour ORDER BY receipt_hour
+"""
+
 SLA_BY_BENCH_SQL = FACT_CTE_SQL + f"""
 SELECT bench, {_MEAN} AS avg_tat_min, {_PCT} AS sla_hit_pct, COUNT(*) AS n
 FROM f GROUP BY bench ORDER BY sla_hit_pct DESC, bench NULLS LAST

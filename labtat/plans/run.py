@@ -86,6 +86,10 @@ def check_hit_band(spark: SparkSession, path: str) -> DataFrame:
     return sla.check_hit_band(_fact(spark, path))
 
 
+def sla_by_hour_of_day(spark: SparkSession, path: str) -> DataFrame:
+    return sla.sla_by_hour_of_day(_fact(spark, path))
+
+
 def sla_by_bench(spark: SparkSession, path: str) -> DataFrame:
     return sla.sla_by_bench(_fact(spark, path))
 

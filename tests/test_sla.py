@@ -23,6 +23,7 @@ CASES = [
     ("miss_pareto_by_site", run.miss_pareto_by_site, sla_sql.MISS_PARETO_BY_SITE_SQL, True),
     ("check_hit_band", run.check_hit_band, sla_sql.CHECK_HIT_BAND_SQL, True),
     ("sla_by_bench", run.sla_by_bench, sla_sql.SLA_BY_BENCH_SQL, True),
+    ("sla_by_hour_of_day", run.sla_by_hour_of_day, sla_sql.SLA_BY_HOUR_OF_DAY_SQL, True),
     ("tat_stage_breakdown", run.tat_stage_breakdown, sla_sql.TAT_STAGE_BREAKDOWN_SQL, True),
 ]
 
