@@ -106,6 +106,8 @@ def calibrate_until_in_band(fact: DataFrame, band=(0.90, 0.96), clamp=(0.70, 1.3
     while rounds < max_rounds:
         if st.where(~F.col("in_band")).limit(1).count() == 0:
             break
+        # One row per (test, target) of the fact, so bounded by the tests table the fact
+        # was joined to; counting it first would recompute the percentiles.
         factors = p95_scale_factors(cur, band, clamp, u).select("analyte_code", "scale_factor")
         cur = (cur.join(F.broadcast(factors), "analyte_code", "left")
                .withColumn("tat_us", F.coalesce(rescale_us(F.col("tat_us"), F.col("scale_factor")),

@@ -17,6 +17,7 @@ from labtat.functions.rounding import pct, round_ratio
 from labtat.functions.time import utc_date
 from labtat.operators import fact as fact_ops
 from labtat.operators import intake, percentiles, qc, quality, scorecard, sla
+from labtat.operators.joins import broadcast_if_small
 from labtat.sources.schemas import ABNORMAL_FLAGS, BENCHES, PRIORITIES, SEVERITIES, required_columns
 from labtat.sources.sinks import export_csv, write_parquet
 from labtat.sources.tables import LabTables
@@ -76,17 +77,19 @@ def lab_ingest(tables: LabTables, out_dir: str) -> DataFrame:
 
     good_specs = checked["specimens"].where(F.size("broken_rules") == 0).select("specimen_id").distinct()
     good_codes = checked["analytes"].where(F.size("broken_rules") == 0).select("analyte_code").distinct()
+    # Valid test codes: a dimension, broadcast only after the row-count check.
+    code_ok = broadcast_if_small(good_codes.withColumn("_code_ok", F.lit(True)))
     # Reference checks: anti-joins mark rows whose parent is missing among good rows.
     res = checked["results"]
     res = (res.join(good_specs.withColumn("_spec_ok", F.lit(True)), "specimen_id", "left")
-              .join(F.broadcast(good_codes.withColumn("_code_ok", F.lit(True))), "analyte_code", "left"))
+              .join(code_ok, "analyte_code", "left"))
     res = res.withColumn("broken_rules", F.concat(
         "broken_rules",
         F.when(F.col("_spec_ok").isNull(), F.array(F.lit("specimen_known"))).otherwise(F.array()),
         F.when(F.col("_code_ok").isNull(), F.array(F.lit("analyte_known"))).otherwise(F.array()),
     )).select(*tables.results.columns, "broken_rules")
     qcs = checked["qc_events"]
-    qcs = qcs.join(F.broadcast(good_codes.withColumn("_code_ok", F.lit(True))), "analyte_code", "left")
+    qcs = qcs.join(code_ok, "analyte_code", "left")
     qcs = qcs.withColumn("broken_rules", F.concat(
         "broken_rules",
         F.when(F.col("analyte_code").isNotNull() & F.col("_code_ok").isNull(),

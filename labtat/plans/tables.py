@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labtat.functions.rounding import mean_minutes, pct, sum_us
 from labtat.functions.time import utc_date
 from labtat.operators import fact as fact_ops
+from labtat.operators.joins import broadcast_if_small
 from labtat.operators.maintenance import assign_keys, merge_by_key
 from labtat.sources.sinks import write_parquet
 from labtat.sources.versioned import read_current, write_next
@@ -62,14 +63,15 @@ def update_daily_sla(spark: SparkSession, state_root: str, batch_results: DataFr
     """
     ledger_path, summary_path = f"{state_root}/ledger", f"{state_root}/summary"
     rows = (batch_results.select(*fact_ops.RESULT_COLUMNS).distinct()
-            .join(receipts, "specimen_id").join(F.broadcast(targets), "analyte_code"))
+            .join(receipts, "specimen_id").join(broadcast_if_small(targets), "analyte_code"))
     fresh = (fact_ops.with_turnaround(rows)
              .select("result_id", utc_date("received_ts").alias("received_date"), "tat_us", "hit")
              .withColumn("load_batch", F.lit(batch_label)))
     write_parquet(fresh, ledger_path, partition_by=["received_date", "load_batch"], dynamic=True)
     ledger = spark.read.parquet(ledger_path)
     touched = ledger.where(F.col("load_batch") == batch_label).select("received_date").distinct()
-    counted = (ledger.join(F.broadcast(touched), "received_date")
+    # The receipt dates of one batch, broadcast only after the row-count check.
+    counted = (ledger.join(broadcast_if_small(touched), "received_date")
                .dropDuplicates(["received_date", "result_id"]))
     sums = counted.groupBy("received_date").agg(
         sum_us(F.col("tat_us")).alias("sum_us"), F.count(F.lit(1)).alias("n"),

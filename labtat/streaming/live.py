@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from labtat.functions.rounding import mean_minutes, pct, sum_us
 from labtat.functions.time import US_PER_HOUR, hour_start, micros
 from labtat.operators import fact as fact_ops
+from labtat.operators.joins import broadcast_if_small
 from labtat.operators.qc import flag_near_fail
 from labtat.sources.schemas import ABNORMAL_FLAGS, PRIORITIES, SCHEMAS
 
@@ -69,9 +70,11 @@ def _overwrite(path: str):
 def results_bad_rule(analytes: DataFrame):
     """Rule for streamed results: no verification time, an unknown flag or an unknown test."""
     codes = analytes.select("analyte_code").where(F.col("analyte_code").isNotNull()).distinct()
+    # Known test codes: a dimension, size-checked once when the rule is built.
+    known_codes = broadcast_if_small(codes.withColumn("_known", F.lit(True)))
 
     def mark(batch: DataFrame) -> DataFrame:
-        known = batch.join(F.broadcast(codes.withColumn("_known", F.lit(True))), "analyte_code", "left")
+        known = batch.join(known_codes, "analyte_code", "left")
         bad = (F.col("verified_ts").isNull()
                | (F.col("abnormal_flag").isNotNull() & ~F.col("abnormal_flag").isin(*ABNORMAL_FLAGS))
                | F.col("_known").isNull())
