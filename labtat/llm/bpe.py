@@ -39,10 +39,10 @@ class BytePairCodec:
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
-        self._matcher = ahocorasick.Automaton()
+        self._matcher = ahocorasick.Automaton()  # used as a trie
         for token, rank in ranks.items():  # one Latin-1 character stands for one byte
-            self._matcher.add_word(token.decode("latin-1"), (len(token), rank))
-        self._matcher.make_automaton()
+            self._matcher.add_word(token.decode("latin-1"), rank)
+        self._longest = max(map(len, ranks), default=0)
         self._edge = lru_cache(None)(self._edge)  # at most two per vocabulary entry
         self._fits = lru_cache(PAIRS_KEPT)(self._fits)
         self._pieces: dict[str, tuple[int, ...]] = {}
@@ -84,22 +84,27 @@ class BytePairCodec:
         data = piece.encode()
         if data in self._ranks:
             return (self._ranks[data],)
-        options: list[list[tuple[int, int]]] = [[] for _ in data]  # by start, shortest entry first
-        for end, match in self._matcher.iter(data.decode("latin-1")):
-            options[end + 1 - match[0]].append(match)
-        size, fits = len(data), self._fits
-        at, path = options[0][-1][0], [options[0][-1]]
-        while at < size:
-            here, last = options[at], path[-1][1] if path else None
-            while here and path and not fits(last, here[-1][1]):
-                here.pop()
-            if here:
-                path.append(here[-1])
-                at += here[-1][0]
+        line, ranks, fits = data.decode("latin-1"), self._ranks, self._fits
+        at, last, path, starts, untried = 0, None, [], [], {}
+        while at < len(data):
+            length = untried.get(at)  # lengths left to try here, from the longest down
+            if length is None:
+                length = self._matcher.longest_prefix(line[at:at + self._longest])
+            while length:
+                token = ranks.get(data[at:at + length])
+                if token is not None and (last is None or fits(last, token)):
+                    break
+                length -= 1
+            if length:
+                untried[at] = length - 1
+                path.append(token)
+                starts.append(at)
+                at, last = at + length, token
             else:  # nothing fits behind the last entry, so that entry was too long
-                at -= path.pop()[0]
-                options[at].pop()
-        return tuple(rank for _, rank in path)
+                untried[at] = 0
+                at, last = starts.pop(), path[-2] if len(path) > 1 else None
+                path.pop()
+        return tuple(path)
 
     def _ids_of(self, piece: str) -> tuple[int, ...]:
         ids = self._pieces.get(piece)

@@ -39,9 +39,10 @@ NAMES = [
     ("apache-1.1", "apache", r"apache (?:software )?licen[sc]e(?: version| v)? 1 1"),
     ("apache-2.0", "apache", r"apache (?:software )?licen[sc]e(?: version| v)? 2(?: 0)?"),
     ("apache-2.0", "apache", r"apache 2 0 licen[sc]e"),
-    ("mit", "mit", r"mit licen[sc]e"),
+    ("mit", "license", r"mit license"),
+    ("mit", "licence", r"mit licence"),
     ("mit", "expat", r"expat licen[sc]e"),
-    ("mit-0", "mit", r"mit no attribution(?: licen[sc]e)?"),
+    ("mit-0", "attribution", r"mit no attribution(?: licen[sc]e)?"),
     ("bsd-2-clause", "bsd", r"(?:simplified|freebsd) bsd licen[sc]e|(?:the )?bsd 2 clause(?: licen[sc]e)?"),
     ("bsd-3-clause", "bsd", r"(?:new|modified|revised) bsd licen[sc]e|(?:the )?bsd 3 clause(?: licen[sc]e)?"),
     ("bsd-4-clause", "bsd", r"(?:original|old) bsd licen[sc]e|(?:the )?bsd 4 clause(?: licen[sc]e)?"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from labtat.llm.text import let, split_words
 from labtat.operators.joins import broadcast_if_small
+from labtat.session import checkpoint_root
 
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 # Measures per text, and the least spread that counts as usual for each.
@@ -64,6 +65,7 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     their own.  Rows are judged alone against their group's limits, so repeated
     rows get equal results; an empty table gives an empty result.
     """
+    checkpoint_root(docs.sparkSession)
     counted = text_measures(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                                         F.coalesce(F.col(lang_col), F.lit("")).alias("lang"),
                                         F.coalesce(F.col(source_col), F.lit("")).alias("source")))
@@ -75,7 +77,8 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         (F.col("n_capitals") / letters).alias("capitals"), (F.col("c.n_repeat_words") / n).alias("repeats"),
         (F.col("n_dup_lines") / n).alias("copied_lines")) \
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
-                    | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+                    | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))) \
+        .checkpoint()  # a few numbers per text, read for the sketches and again for the verdicts
     limits = usual_limits(measured.filter(~F.col("base_failed")))
     within = F.lit(True)
     for name in MEASURES:
