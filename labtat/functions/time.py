@@ -98,7 +98,3 @@ def add_minutes(ts, minutes) -> Column:
     from zero to whole microseconds."""
     m = minutes if isinstance(minutes, Column) else F.lit(minutes)
     return F.timestamp_micros(micros(ts) + F.round(m.cast("double") * F.lit(float(US_PER_MINUTE)), 0).cast("long"))
-
-
-def add_us(ts, us: Column) -> Column:
-    return F.timestamp_micros(micros(ts) + us.cast("long"))

@@ -18,11 +18,11 @@ grows with the QC history, not with the results).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labtat.functions.rounding import mean_minutes, pct, round_ratio, sum_us
-from labtat.functions.time import US_PER_MINUTE, micros
+from labtat.functions.time import US_PER_HOUR, US_PER_MINUTE, micros
 from labtat.operators.fact import analyte_lookup
 from labtat.operators.joins import broadcast_if_small
 
@@ -139,6 +139,41 @@ def near_fail_miss_share(fact: DataFrame, qc_events: DataFrame, minutes: float =
             .orderBy("bench"))
 
 
+def failure_recovery(fact: DataFrame, qc_events: DataFrame) -> DataFrame:
+    """Per bench failure: the next good run, minutes until it, and the results verified in between.
+
+    Spans are spelled out in clock hours.  Hours inside a span meet sums per bench
+    and hour; only the two hours at its ends meet single results, so a span without
+    recovery costs no more than its hours, and no bench is gathered in one task.
+    """
+    runs = qc_events.select("qc_id", "bench", "event_ts", "severity").distinct()
+    later = Window.partitionBy("bench").orderBy(micros("event_ts")).rangeBetween(1, Window.unboundedFollowing)
+    good = F.when(F.col("severity").isin("info", "warn"), F.col("event_ts"))
+    spans = (runs.withColumn("recovered_ts", F.min(good).over(later)).where(F.col("severity") == F.lit(FAIL))
+             .select("qc_id", "bench", F.col("event_ts").alias("failed_ts"), "recovered_ts"))
+    rows = fact.select("bench", micros("verified_ts").alias("_us"), "tat_us")
+    last = rows.agg(F.max("_us").alias("_last"))  # one row
+    hour = lambda us: F.floor(us / F.lit(US_PER_HOUR))
+    spans = (spans.join(F.broadcast(last)).withColumn("_from", micros("failed_ts"))
+             .withColumn("_to", F.coalesce(micros("recovered_ts"), F.greatest("_last", "_from"), "_from")))
+    hours = spans.select("qc_id", "failed_ts", "bench", "_from", "_to",
+                         F.explode(F.sequence(hour(F.col("_from")), hour(F.col("_to")))).alias("_hour"))
+    edge = (F.col("_hour") == hour(F.col("_from"))) | (F.col("_hour") == hour(F.col("_to")))
+    rows = rows.withColumn("_hour", hour(F.col("_us")))
+    per_hour = rows.groupBy("bench", "_hour").agg(F.count(F.lit(1)).alias("_n"), sum_us(F.col("tat_us")).alias("_sum"))
+    inner = hours.where(~edge).join(per_hour, ["bench", "_hour"]).select("qc_id", "failed_ts", "bench", "_n", "_sum")
+    ends = (rows.join(broadcast_if_small(hours.where(edge)), ["bench", "_hour"])
+            .where(F.col("_us").between(F.col("_from"), F.col("_to")))
+            .groupBy("qc_id", "failed_ts", "bench").agg(F.count(F.lit(1)).alias("_n"), sum_us(F.col("tat_us")).alias("_sum"))
+            .select("qc_id", "failed_ts", "bench", "_n", "_sum"))
+    key = ["qc_id", "failed_ts", "bench"]
+    sums = inner.unionByName(ends).groupBy(*key).agg(F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum"))
+    return spans.join(sums, key, "left").select(
+        "qc_id", "bench", "failed_ts", "recovered_ts",
+        ((micros("recovered_ts") - micros("failed_ts")) / F.lit(US_PER_MINUTE)).alias("recovery_min"),
+        F.coalesce("_n", F.lit(0)).cast("long").alias("n"), mean_minutes(F.col("_sum"), F.col("_n")).alias("avg_tat"))
+
+
 def check_near_fail_share(results: DataFrame, analytes: DataFrame, qc_events: DataFrame,
                           minutes: float = 60) -> DataFrame:
     """Share of all distinct results verified within the look-back after a bench failure.

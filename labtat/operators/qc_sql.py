@@ -80,3 +80,28 @@ SELECT CASE WHEN COUNT(*) > 0 THEN CAST((20000 * CAST(COUNT(*) FILTER (WHERE nea
        + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100 END AS pct_results_near_fail
 FROM j
 """
+
+QC_FAILURE_RECOVERY_SQL = """
+WITH q AS (SELECT DISTINCT qc_id, bench, event_ts, severity FROM qc_events),
+f AS (
+  SELECT qc_id, bench, event_ts AS failed_ts,
+         (SELECT MIN(g.event_ts) FROM q g WHERE g.bench = q.bench AND g.severity IN ('info', 'warn')
+          AND g.event_ts > q.event_ts) AS recovered_ts
+  FROM q WHERE severity = 'fail'
+),
+r AS (
+  SELECT a.bench, epoch_us(r.verified_ts) AS us, epoch_us(r.verified_ts) - epoch_us(s.received_ts) AS tat
+  FROM (SELECT DISTINCT result_id, specimen_id, analyte_code, verified_ts FROM results) r
+  JOIN (SELECT DISTINCT specimen_id, received_ts FROM specimens) s USING (specimen_id)
+  JOIN (SELECT DISTINCT analyte_code, bench FROM analytes) a USING (analyte_code)
+),
+g AS (
+  SELECT f.qc_id, f.bench, failed_ts, recovered_ts, COUNT(r.us) AS n, SUM(CAST(r.tat AS HUGEINT)) AS total
+  FROM f LEFT JOIN r ON r.bench = f.bench AND r.us >= epoch_us(failed_ts)
+       AND (recovered_ts IS NULL OR r.us <= epoch_us(recovered_ts))
+  GROUP BY ALL
+)
+SELECT qc_id, bench, failed_ts, recovered_ts, (epoch_us(recovered_ts) - epoch_us(failed_ts)) / 60000000 AS recovery_min, n,
+       CASE WHEN n > 0 THEN SIGN(total) * CAST((20 * ABS(total) + n * 60000000) // (2 * n * 60000000) AS DOUBLE) / 10 END AS avg_tat
+FROM g
+"""

@@ -201,7 +201,3 @@ def late_loads_audit(specimens: DataFrame, results: DataFrame, minutes: float =
     return (per_day(specimens, "specimen_id", "received_ts", "specimens")
             .unionByName(per_day(results, "result_id", "verified_ts", "results"))
             .orderBy("table_name", "event_date"))
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

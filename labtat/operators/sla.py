@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labtat.functions.rounding import mean_minutes, pct, sum_us
-from labtat.functions.time import is_weekend, iso_weekday, utc_date
+from labtat.functions.time import iso_weekday, utc_date, utc_hour
 
 
 def _order(col: str, nulls: str = "last", descending: bool = False):
@@ -157,7 +157,7 @@ def check_hit_band(fact: DataFrame, lo: float = 0.80, hi: float = 0.99) -> DataF
 
 def sla_by_hour_of_day(fact: DataFrame) -> DataFrame:
     """SLA triple per UTC hour of receipt (0-23), finer than the three shifts."""
-    return (summarize(fact.withColumn("receipt_hour", F.hour("received_ts")), ["receipt_hour"])
+    return (summarize(fact.withColumn("receipt_hour", utc_hour("received_ts")), ["receipt_hour"])
             .orderBy("receipt_hour"))
 
 
@@ -189,7 +189,3 @@ def tat_stage_breakdown(fact: DataFrame) -> DataFrame:
                        mean_minutes(F.col("_in_lab"), F.col("n")).alias("avg_in_lab_min"),
                        pct(F.col("_transport"), F.col("_transport") + F.col("_in_lab")).alias("transport_share_pct"))
             .orderBy(_order("source_site", "last"), "analyte_code"))
-
-
-def weekend_flag(fact: DataFrame) -> DataFrame:
-    return fact.withColumn("weekend", is_weekend("received_ts"))

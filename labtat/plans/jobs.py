@@ -176,8 +176,8 @@ def fact_table_build(tables: LabTables, out_dir: str) -> DataFrame:
     flagged = qc.flag_near_fail(fact, tables.qc_events)
     table = flagged.select(*fact_ops.SLA_RESULT_COLUMNS, "priority", "bench", "near_fail",
                            utc_date("received_ts").alias("received_date"))
-    # Cluster rows by date before writing so each task writes few partition files.
-    write_parquet(table.repartition("received_date"), out_dir, partition_by=["received_date"], dynamic=True)
+    # Cluster rows by date so each task writes few partition files; large dates are split.
+    write_parquet(table.hint("rebalance", "received_date"), out_dir, partition_by=["received_date"], dynamic=True)
     written = table.sparkSession.read.parquet(out_dir)
     return (written.groupBy("received_date").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -206,8 +206,9 @@ def sla_by_day_as_loaded(tables: LabTables, lag_days: int = 2) -> DataFrame:
         F.count(F.lit(1)).alias("n_final"),
         F.count_if(F.col("hit")).alias("_h_final"),
     )
-    drift = round_ratio((F.col("_h_asof") * F.col("n_final") - F.col("_h_final") * F.col("n_asof")) * 100,
-                        F.col("n_asof") * F.col("n_final"), 2)
+    wide = lambda c: F.col(c).cast("decimal(18,0)")  # products of counts outgrow a long
+    drift = round_ratio((wide("_h_asof") * wide("n_final") - wide("_h_final") * wide("n_asof")) * 100,
+                        wide("n_asof") * wide("n_final"), 2)
     return (g.select("received_date", "n_asof", pct(F.col("_h_asof"), F.col("n_asof")).alias("sla_hit_pct_asof"),
                      "n_final", pct(F.col("_h_final"), F.col("n_final")).alias("sla_hit_pct_final"),
                      F.when(F.col("n_asof") > 0, drift).alias("drift_pp"))

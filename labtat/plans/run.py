@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from labtat.operators import fact as fact_ops
 import datetime as dt
 
 from pyspark.ml import PipelineModel
 
-from labtat.operators import enrich, intake, maintenance, models, percentiles, qc, quality, scorecard, sla
+from labtat.operators import enrich, intake, maintenance, models, percentiles, qc, quality, repeats, scorecard, sla
+from labtat.operators import fact as fact_ops
 from labtat.plans import jobs
 from labtat.session import scratch_dir
 from labtat.sources.sinks import write_parquet
@@ -100,6 +100,16 @@ def tat_stage_breakdown(spark: SparkSession, path: str) -> DataFrame:
 
 # QC proximity
 
+def qc_failure_recovery(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return qc.failure_recovery(fact_ops.fact_from(t), t.qc_events)
+
+
+def repeat_testing_share(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return repeats.repeat_testing_share(t.results, t.specimens)
+
+
 def qc_near_fail(spark: SparkSession, path: str) -> DataFrame:
     t = load_tables(spark, path)
     return qc.qc_near_fail(fact_ops.fact_from(t), t.qc_events)

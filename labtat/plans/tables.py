@@ -37,9 +37,6 @@ def append_with_keys(spark: SparkSession, table_path: str, mapping_path: str, ne
     return mapping
 
 
-DAILY_SUMMARY_COLUMNS = ["received_date", "avg_tat_min", "sla_hit_pct", "n", "misses"]
-
-
 def receipt_lookup(specimens: DataFrame, analytes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The specimen receipt times and test targets an incremental run joins each batch to.
 

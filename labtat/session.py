@@ -28,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "labtat",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Checkpoint files go once nothing refers to their DataFrame any more.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

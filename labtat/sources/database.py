@@ -18,6 +18,7 @@ from labtat.sources.schemas import RESULTS, SPECIMENS
 USER_KEY = "spark.labtat.jdbc.user"
 PASSWORD_KEY = "spark.labtat.jdbc.password"
 DRIVER_KEY = "spark.labtat.jdbc.driver"
+FETCH_ROWS = 10_000  # rows per round trip; some drivers otherwise load a whole slice at once
 
 
 def connection_properties(spark: SparkSession, extra: dict[str, str] | None = None) -> dict[str, str]:
@@ -60,7 +61,7 @@ def read_table(spark: SparkSession, url: str, source: str, schema: StructType, k
                slices: int = 8, props: dict[str, str] | None = None) -> DataFrame:
     """Read ``source`` (a table name or ``(SELECT ...) alias``) in ``slices`` parallel
     key ranges and return it under the declared ``schema``."""
-    props = props if props is not None else connection_properties(spark)
+    props = {"fetchsize": str(FETCH_ROWS), **(props if props is not None else connection_properties(spark))}
     lo, hi = key_bounds(spark, url, source, key, props)
     preds = range_predicates(key, int(lo), int(hi), slices) if lo is not None else ["1 = 1"]
     raw = spark.read.jdbc(url, source, predicates=preds, properties=props)

@@ -56,6 +56,3 @@ def read_sql_file(path: str) -> str:
 def sql_file_query(spark: SparkSession, path: str) -> DataFrame:
     """Run the query saved in ``path`` against the published views."""
     return spark.sql(read_sql_file(path))
-
-
-SLA_BY_ANALYTE_SHIFT_FILE = str(Path(__file__).resolve().parents[1] / "plans" / "sql" / "sla_by_analyte_shift.sql")

@@ -1,15 +1,16 @@
 """Structured Streaming jobs over landing folders of lab extract files.
 
-Sources are folders where extract files land in load order (``loaded_ts``).
+Sources are folders where extract files land, usually but not always in load order.
 Every job keeps its progress and state in a checkpoint folder, so it can be
 stopped and restarted without losing or double-counting rows, and every job
 runs as ordinary micro-batches (``trigger`` defaults to processing everything
 available, then stopping; pass ``{"processingTime": "1 minute"}`` to keep it
 running).
 
-Repeated deliveries of a row are identical, so they share the row's key and
-its ``loaded_ts``; deduplicating on ``(key, loaded_ts)`` under a watermark on
-``loaded_ts`` drops every copy while letting old keys leave the state store.
+Repeated deliveries of a row are identical, so the first copy of each key counts
+and later ones are dropped.  A file may land days behind the others; a watermark
+would silently drop its rows, so the keys seen stay in the state store, which
+``build_session`` keeps on disk (RocksDB) rather than in memory.
 
 Summaries are kept as streaming aggregates in complete mode and republished
 after each micro-batch with ``foreachBatch``; their state holds one row per
@@ -29,7 +30,6 @@ from labtat.operators.joins import broadcast_if_small
 from labtat.operators.qc import flag_near_fail
 from labtat.sources.schemas import ABNORMAL_FLAGS, PRIORITIES, SCHEMAS
 
-DEDUPE_DELAY = "6 hours"
 KEYS = {"results": "result_id", "specimens": "specimen_id"}
 
 
@@ -41,10 +41,9 @@ def extract_stream(spark: SparkSession, folder: str, table: str, files_per_batch
     return reader.parquet(folder)
 
 
-def dedupe(stream: DataFrame, table: str, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Drop repeated deliveries: copies share their key and load time."""
-    return (stream.withWatermark("loaded_ts", delay)
-            .dropDuplicates([KEYS[table], "loaded_ts"]))
+def dedupe(stream: DataFrame, table: str) -> DataFrame:
+    """Drop repeated deliveries, however late they land."""
+    return stream.dropDuplicates([KEYS[table]])
 
 
 def _start(df: DataFrame, checkpoint: str, mode: str, trigger, sink=None, path: str | None = None,
@@ -58,11 +57,21 @@ def _start(df: DataFrame, checkpoint: str, mode: str, trigger, sink=None, path:
     return writer.format("parquet").option("path", path).start()
 
 
-def _overwrite(path: str):
-    """A foreachBatch sink that republishes the complete result after each batch."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return sink
+def _publish_hours(batch: DataFrame, hour: str, open_hours: int, path: str) -> None:
+    """Rewrite the hourly summary, marking the hours whose lateness allowance has passed.
+
+    The clock is the newest load time seen (``_loaded`` per group), so a replayed
+    batch closes the same hours again.
+    """
+    clock = batch.agg(F.max(micros("_loaded"))).first()[0] or 0
+    closed = micros(hour) + F.lit(open_hours * US_PER_HOUR) <= F.lit(clock)
+    batch.withColumn("closed", closed).drop("_loaded").write.mode("overwrite").parquet(path)
+
+
+def read_hours(spark: SparkSession, path: str, finished: bool = False) -> DataFrame:
+    """The closed hours of a summary; once the feed has ended (``finished``), the open ones too."""
+    hours = spark.read.parquet(path)
+    return (hours if finished else hours.where("closed")).drop("closed")
 
 
 # ------------------------------------------------------------------ ingest
@@ -180,20 +189,18 @@ def hourly_sla(results_stream: DataFrame, specimens: DataFrame, analytes: DataFr
     hour's end plus ``lateness_hours``; later rows are left out by rule."""
     rows = results_stream.withColumn("window_start", hour_start("verified_ts"))
     counted = rows.where(micros("loaded_ts") < micros("window_start") + F.lit((1 + lateness_hours) * US_PER_HOUR))
-    # The watermark trails the newest hour by the allowance plus one hour, so a row
-    # that still counts by rule is never older than the watermark.
-    deduped = (counted.withWatermark("window_start", f"{lateness_hours + 1} hours")
-               .dropDuplicates(["result_id", "window_start"]))
-    joined = (deduped.select(*fact_ops.RESULT_COLUMNS, "window_start")
+    joined = (dedupe(counted, "results").select(*fact_ops.RESULT_COLUMNS, "window_start", "loaded_ts")
               .join(fact_ops.distinct_specimens(specimens), "specimen_id")
               .join(fact_ops.analyte_lookup(analytes), "analyte_code"))
     fact = fact_ops.with_turnaround(joined)
     agg = fact.groupBy("window_start", "analyte_code").agg(F.count(F.lit(1)).alias("n"),
-                                                           F.count_if(F.col("hit")).alias("_hits"))
+                                                           F.count_if(F.col("hit")).alias("_hits"),
+                                                           F.max("loaded_ts").alias("_loaded"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("window_start", "analyte_code", "n", pct(F.col("_hits"), F.col("n")).alias("sla_hit_pct"))
-         .write.mode("overwrite").parquet(out))
+        hours = batch.select("window_start", "analyte_code", "n", pct(F.col("_hits"), F.col("n")).alias("sla_hit_pct"),
+                             "_loaded")
+        _publish_hours(hours, "window_start", 1 + lateness_hours, out)
     return _start(agg, checkpoint, "complete", trigger, sink=sink)
 
 
@@ -209,8 +216,10 @@ def hourly_intake_late(specimens_stream: DataFrame, out: str, late_out: str, che
     late = micros("loaded_ts") >= micros("hr") + F.lit((1 + close_after_hours) * US_PER_HOUR)
     flagged = rows.withColumn("late", late)
     agg = flagged.groupBy("hr").agg(F.count_if(~F.col("late")).alias("received_count"),
-                                    F.count_if(F.col("late")).alias("late_count"))
-    summary = _start(agg, f"{checkpoint}/summary", "complete", trigger, sink=_overwrite(out))
+                                    F.count_if(F.col("late")).alias("late_count"),
+                                    F.max("loaded_ts").alias("_loaded"))
+    summary = _start(agg, f"{checkpoint}/summary", "complete", trigger,
+                     sink=lambda batch, batch_id: _publish_hours(batch, "hr", 1 + close_after_hours, out))
     side = _start(flagged.where(F.col("late")).drop("late"), f"{checkpoint}/late", "append", trigger,
                   path=late_out)
     return [summary, side]

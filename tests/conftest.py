@@ -31,8 +31,6 @@ def spark():
     session = build_session("local[8]", app_name="labtat-tests", shuffle_partitions=8,
                             extra={"spark.driver.memory": "8g",
                                    "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

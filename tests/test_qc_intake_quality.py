@@ -2,12 +2,14 @@
 
 import pytest
 
-from labtat.operators import intake_sql, qc_sql, quality_sql
+from labtat.operators import intake_sql, qc_sql, quality_sql, repeats
 from labtat.plans import run
 from tests.conftest import assert_same
 
 CASES = [
     ("qc_near_fail", run.qc_near_fail, qc_sql.QC_NEAR_FAIL_SQL, False),
+    ("qc_failure_recovery", run.qc_failure_recovery, qc_sql.QC_FAILURE_RECOVERY_SQL, False),
+    ("repeat_testing_share", run.repeat_testing_share, repeats.REPEAT_TESTING_SHARE_SQL, False),
     ("qc_impact", run.qc_impact, qc_sql.QC_IMPACT_SQL, True),
     ("qc_uplift", run.qc_uplift, qc_sql.QC_UPLIFT_SQL, True),
     ("qc_impact_by_bench", run.qc_impact_by_bench, qc_sql.QC_IMPACT_BY_BENCH_SQL, True),
