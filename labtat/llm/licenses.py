@@ -21,23 +21,23 @@ FAMILIES = {"gnu general public license": "gpl", "apache license": "apache", "cc
 
 # Label, keyword that a text must hold, and the name's pattern over words; "2 0" stands for 2.0.
 NAMES = [
-    ("agpl-3.0", "affero", r"gnu affero general public licen[sc]e(?: version| v)? 3(?: 0)?"),
+    ("agpl-3.0", "affero", r"gnu affero general public licen[sc]e(?: version)?(?: v)? v?3(?: 0)?"),
     ("agpl", "affero", r"(?:gnu )?affero general public licen[sc]e"),
     ("agpl-3.0", "agpl", r"(?:gnu )?agpl ?v?3(?: 0)?"),
-    ("lgpl-2.1", "lesser", r"gnu lesser general public licen[sc]e(?: version| v)? 2 1"),
-    ("lgpl-3.0", "lesser", r"gnu lesser general public licen[sc]e(?: version| v)? 3(?: 0)?"),
+    ("lgpl-2.1", "lesser", r"gnu lesser general public licen[sc]e(?: version)?(?: v)? v?2 1"),
+    ("lgpl-3.0", "lesser", r"gnu lesser general public licen[sc]e(?: version)?(?: v)? v?3(?: 0)?"),
     ("lgpl", "lesser", r"(?:gnu )?lesser general public licen[sc]e"),
     ("lgpl-2.0", "library", r"gnu library general public licen[sc]e(?: version| v)?(?: 2(?: 0)?)?"),
     ("lgpl", "lgpl", r"(?:gnu )?lgpl(?: v?[23](?: [01])?)?"),
-    ("gpl-2.0", "gnu", r"gnu general public licen[sc]e(?: version| v)? 2(?: 0)?"),
-    ("gpl-3.0", "gnu", r"gnu general public licen[sc]e(?: version| v)? 3(?: 0)?"),
+    ("gpl-2.0", "gnu", r"gnu general public licen[sc]e(?: version)?(?: v)? v?2(?: 0)?"),
+    ("gpl-3.0", "gnu", r"gnu general public licen[sc]e(?: version)?(?: v)? v?3(?: 0)?"),
     ("gpl-2.0", "gpl", r"(?:gnu )?gpl(?: version)? v?2(?: 0)?"),
     ("gpl-3.0", "gpl", r"(?:gnu )?gpl(?: version)? v?3(?: 0)?"),
     ("gpl-2.0", "gplv2", r"(?:gnu )?gplv2"),
     ("gpl-3.0", "gplv3", r"(?:gnu )?gplv3"),
     ("gfdl", "documentation", r"gnu free documentation licen[sc]e(?: version 1 [123])?"),
-    ("apache-1.1", "apache", r"apache (?:software )?licen[sc]e(?: version| v)? 1 1"),
-    ("apache-2.0", "apache", r"apache (?:software )?licen[sc]e(?: version| v)? 2(?: 0)?"),
+    ("apache-1.1", "apache", r"apache (?:software )?licen[sc]e(?: version)?(?: v)? v?1 1"),
+    ("apache-2.0", "apache", r"apache (?:software )?licen[sc]e(?: version)?(?: v)? v?2(?: 0)?"),
     ("apache-2.0", "apache", r"apache 2 0 licen[sc]e"),
     ("mit", "license", r"mit license"),
     ("mit", "licence", r"mit licence"),
@@ -48,12 +48,12 @@ NAMES = [
     ("bsd-4-clause", "bsd", r"(?:original|old) bsd licen[sc]e|(?:the )?bsd 4 clause(?: licen[sc]e)?"),
     ("bsd", "bsd", r"bsd(?: style)? licen[sc]e"),
     ("isc", "isc", r"isc licen[sc]e"),
-    ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e(?: version| v)? 1 1"),
-    ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e(?: version| v)? 2 0"),
+    ("mpl-1.1", "mozilla", r"mozilla public licen[sc]e(?: version)?(?: v)? v?1 1"),
+    ("mpl-2.0", "mozilla", r"mozilla public licen[sc]e(?: version)?(?: v)? v?2 0"),
     ("mpl", "mozilla", r"mozilla public licen[sc]e"),
     ("mpl-2.0", "mpl", r"mpl(?: v)? ?2(?: 0)?"),
-    ("epl-1.0", "eclipse", r"eclipse public licen[sc]e(?: version| v)? 1(?: 0)?"),
-    ("epl-2.0", "eclipse", r"eclipse public licen[sc]e(?: version| v)? 2(?: 0)?"),
+    ("epl-1.0", "eclipse", r"eclipse public licen[sc]e(?: version)?(?: v)? v?1(?: 0)?"),
+    ("epl-2.0", "eclipse", r"eclipse public licen[sc]e(?: version)?(?: v)? v?2(?: 0)?"),
     ("edl-1.0", "eclipse", r"eclipse distribution licen[sc]e(?: version| v)?(?: 1(?: 0)?)?"),
     ("cddl-1.0", "cddl", r"cddl(?: version| v)?(?: 1(?: [01])?)?"),
     ("cddl-1.0", "distribution", r"common development and distribution licen[sc]e(?: version| v)?(?: 1(?: [01])?)?"),

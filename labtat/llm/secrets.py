@@ -113,6 +113,6 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     hit = find_secrets(docs, id_col, text_col, owner_col, id_col).filter(F.size("secrets") > 0) \
         .groupBy(F.col(id_col).alias("secret_id")).agg(F.first("secrets").alias("secret_spans"))
     joined = docs.join(hit, docs[id_col] == hit["secret_id"], "left")
-    clean = F.when(F.col("secret_spans").isNull(), docs[text_col]) \
-             .otherwise(redact(docs[text_col], F.col("secret_spans")))
+    spans = hit["secret_spans"]
+    clean = F.when(spans.isNull(), docs[text_col]).otherwise(redact(docs[text_col], spans))
     return joined.select(*(clean.alias(c) if c == text_col else docs[c] for c in docs.columns))

@@ -52,7 +52,8 @@ def fingerprint(texts: pd.Series) -> pd.Series:
 
 def tile_links(prints: np.ndarray, radius: int) -> list[tuple[int, int]]:
     """Links that join every two of ``prints`` that a chain of near pairs connects: a tree, not all pairs."""
-    near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= radius
+    bits = prints.view(np.uint64)  # signed numbers would be counted by absolute value
+    near = np.bitwise_count(bits[:, None] ^ bits[None, :]) <= radius
     fresh, links = np.ones(len(prints), bool), []
     for start in range(len(prints)):
         edge = np.array([start] if fresh[start] else [], int)
