@@ -31,12 +31,12 @@ def text_statistics(text: bytes) -> list[float]:
     words = text.split()
     n, size = len(words), len(text)
     lines = [line for line in text.split(b"\n") if line.strip()]
-    share = lambda part, whole: np.log((part + 0.02 * whole + 0.5) / (whole + 1))
+    share = lambda part, whole, few=10: np.log(0.02 + part / (whole + few))  # a few words alone say little
     count = lambda chars: size - len(text.translate(None, chars))
     distinct = len(set(words))
-    return [np.log1p(n), np.log((size + 5) / (n + 1)), share(count(SYMBOLS), n), share(count(MARKS), n),
-            share(count(STOPS), n), share(count(CAPITALS), size), share(count(DIGITS), size),
-            np.log((distinct + 1) / (n + 1)), share(sum(map(eq, words, words[1:])), n),
+    return [np.log1p(n), np.log((size + 50) / (n + 10)), share(count(SYMBOLS), n), share(count(MARKS), n),
+            share(count(STOPS), n), share(count(CAPITALS), size, 50), share(count(DIGITS), size, 50),
+            np.log((distinct + 10) / (n + 10)), share(sum(map(eq, words, words[1:])), n),
             share(len(lines) - len(set(lines)), len(lines))]
 
 

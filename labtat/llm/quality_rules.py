@@ -16,7 +16,7 @@ from labtat.session import checkpoint_root
 
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 # Measures per text, and the least spread that counts as usual for each.
-MEASURES = {"word_length": 0.5, "symbols": 0.05, "marks": 0.1, "capitals": 0.03, "repeats": 0.05, "copied_lines": 0.05}
+MEASURES = {"word_length": 0.5, "symbols": 0.05, "marks": 0.1, "capitals": 0.03, "repeats": 0.1, "copied_lines": 0.05}
 SPREADS = 4.0  # allowed distance above the upper quartile, in interquartile ranges
 MIN_ROWS = 200  # a smaller group is judged by its language, and that by all rows
 
