@@ -9,7 +9,8 @@ every position is settled once and the work grows with the text's length.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -21,8 +22,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same split for texts of Latin letters, ASCII digits and no separator controls, on which the
+# standard module's classes agree with the Unicode ones and run twice as fast.
+LATIN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
+LATIN_TEXT = re.compile(r"[\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]*").fullmatch
 # Entries kept per Python worker; when a store is full it starts anew.
-PIECES_KEPT, PAIRS_KEPT = 400_000, 400_000
+PIECES_KEPT, PAIRS_KEPT = 500_000, 250_000
 NEVER = float("inf")
 
 
@@ -32,20 +37,37 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     return {base64.b64decode(entry): int(rank) for entry, rank in (r.value.split() for r in rows if r.value)}
 
 
+class _Pieces(dict):
+    """Token ids by piece of text, found when first asked for."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        ids = self._encode(piece)
+        if len(self) >= PIECES_KEPT:
+            self.clear()
+        if len(piece) <= 64:
+            self[piece] = ids
+        return ids
+
+
 class BytePairCodec:
     """Encodes pieces of text to token ids and ids back to bytes."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self._ranks = ranks
         self._tokens = {rank: token for token, rank in ranks.items()}
-        self._split = regex.compile(pattern).findall
+        self._split_any = regex.compile(pattern).findall
+        self._split_latin = re.compile(LATIN_PATTERN).findall if pattern == SPLIT_PATTERN else self._split_any
         self._matcher = ahocorasick.Automaton()  # used as a trie
         for token, rank in ranks.items():  # one Latin-1 character stands for one byte
             self._matcher.add_word(token.decode("latin-1"), rank)
         self._longest = max(map(len, ranks), default=0)
         self._edge = lru_cache(None)(self._edge)  # at most two per vocabulary entry
         self._fits = lru_cache(PAIRS_KEPT)(self._fits)
-        self._pieces: dict[str, tuple[int, ...]] = {}
+        self._pieces = _Pieces(self._encode_piece)
 
     def _halves(self, token: bytes) -> list[bytes]:
         """The two parts whose merge, the last one by rank, makes ``token``."""
@@ -84,40 +106,30 @@ class BytePairCodec:
         data = piece.encode()
         if data in self._ranks:
             return (self._ranks[data],)
-        line, ranks, fits = data.decode("latin-1"), self._ranks, self._fits
-        at, last, path, starts, untried = 0, None, [], [], {}
+        line, rank_of, fits, longest, most = (
+            data.decode("latin-1"), self._ranks.get, self._fits, self._matcher.longest_prefix, self._longest)
+        at, last, path, dead = 0, None, [], set()
         while at < len(data):
-            length = untried.get(at)  # lengths left to try here, from the longest down
-            if length is None:
-                length = self._matcher.longest_prefix(line[at:at + self._longest])
-            while length:
-                token = ranks.get(data[at:at + length])
-                if token is not None and (last is None or fits(last, token)):
+            length = longest(line[at:at + most])
+            while True:
+                while length:
+                    token = rank_of(data[at:at + length])
+                    if token is not None and (last is None or fits(last, token)) and at + length not in dead:
+                        break
+                    length -= 1
+                if length:
                     break
-                length -= 1
-            if length:
-                untried[at] = length - 1
-                path.append(token)
-                starts.append(at)
-                at, last = at + length, token
-            else:  # nothing fits behind the last entry, so that entry was too long
-                untried[at] = 0
-                at, last = starts.pop(), path[-2] if len(path) > 1 else None
-                path.pop()
+                dead.add(at)  # nothing fits behind the last entry, so that entry was too long
+                last = path.pop()
+                length = len(self._tokens[last])
+                at, length, last = at - length, length - 1, path[-1] if path else None
+            path.append(token)
+            at, last = at + length, token
         return tuple(path)
 
-    def _ids_of(self, piece: str) -> tuple[int, ...]:
-        ids = self._pieces.get(piece)
-        if ids is None:
-            if len(self._pieces) >= PIECES_KEPT:
-                self._pieces.clear()
-            ids = self._encode_piece(piece)
-            if len(piece) <= 64:
-                self._pieces[piece] = ids
-        return ids
-
     def encode(self, text: str) -> np.ndarray:
-        return np.fromiter(chain.from_iterable(map(self._ids_of, self._split(text))), np.int32)
+        split = self._split_latin if LATIN_TEXT(text) else self._split_any
+        return np.fromiter(chain.from_iterable(map(self._pieces.__getitem__, split(text))), np.int32)
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self._tokens.__getitem__, ids.tolist()))
@@ -146,7 +158,15 @@ class BytePairColumns:
             for rows in batches:
                 yield pd.Series([b"" if ids is None else codec.decode(ids) for ids in rows], dtype=object)
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("ids array<int>, decoded binary")
+        def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            codec = _codec(shared, pattern)
+            for texts in batches:
+                ids = [codec.encode(t or "") for t in texts]
+                yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
+                                    "decoded": pd.Series([codec.decode(i) for i in ids], dtype=object)})
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column) -> Column:
         return self._encode(text)
@@ -154,6 +174,10 @@ class BytePairColumns:
     def decode(self, ids: Column) -> Column:
         return self._decode(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` and the bytes ``decoded`` from them, in one pass over the texts."""
+        return self._round_trip(text)
+
 
 _codecs: dict[tuple[int, str], BytePairCodec] = {}
 

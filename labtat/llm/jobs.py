@@ -41,11 +41,10 @@ def vocabulary(spark: SparkSession, path: str | None = None) -> BytePairColumns:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to token ids, decode the ids again, and digest both."""
-    codec = vocabulary(spark)
-    ids = read_table(spark, folder, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      _digest(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
-                      F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"))
+    tokens = read_table(spark, folder, "documents").select("doc_id", vocabulary(spark).round_trip(F.col("text")).alias("t"))
+    return tokens.select("doc_id", F.size("t.ids").cast("long").alias("n_tokens"),
+                         _digest(F.array_join(F.col("t.ids").cast("array<string>"), " ")).alias("ids_sha256"),
+                         F.sha2("t.decoded", 256).alias("decoded_sha256"))
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
