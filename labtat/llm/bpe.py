@@ -9,6 +9,7 @@ every position is settled once and the work grows with the text's length.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -27,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LATIN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 LATIN_TEXT = re.compile(r"[\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]*").fullmatch
 # Entries kept per Python worker; when a store is full it starts anew.
-PIECES_KEPT, PAIRS_KEPT = 500_000, 250_000
+PIECES_KEPT, PAIRS_KEPT = 350_000, 200_000
 NEVER = float("inf")
 
 
@@ -145,22 +146,23 @@ class BytePairColumns:
 
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         shared = spark.sparkContext.broadcast(ranks)
+        table = hashlib.sha256(pattern.encode() + b"".join(b"%d:%b" % (r, t) for t, r in ranks.items())).hexdigest()
 
         @F.pandas_udf("array<int>")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            codec = _codec(shared, pattern)
+            codec = _codec(table, shared, pattern)
             for texts in batches:
                 yield pd.Series([codec.encode(t or "") for t in texts], dtype=object)
 
         @F.pandas_udf("binary")
         def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            codec = _codec(shared, pattern)
+            codec = _codec(table, shared, pattern)
             for rows in batches:
                 yield pd.Series([b"" if ids is None else codec.decode(ids) for ids in rows], dtype=object)
 
         @F.pandas_udf("ids array<int>, decoded binary")
         def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            codec = _codec(shared, pattern)
+            codec = _codec(table, shared, pattern)
             for texts in batches:
                 ids = [codec.encode(t or "") for t in texts]
                 yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
@@ -179,13 +181,12 @@ class BytePairColumns:
         return self._round_trip(text)
 
 
-_codecs: dict[tuple[int, str], BytePairCodec] = {}
+_codecs: dict[str, BytePairCodec] = {}
 
 
-def _codec(shared, pattern: str) -> BytePairCodec:
-    """One codec per Python worker and table, reused by later tasks."""
-    key = (shared._jbroadcast.id() if shared._jbroadcast else id(shared.value), pattern)
-    if key not in _codecs:
+def _codec(table: str, shared, pattern: str) -> BytePairCodec:
+    """One codec per Python worker, kept as long as tasks and later jobs use the same ``table``."""
+    if table not in _codecs:
         _codecs.clear()
-        _codecs[key] = BytePairCodec(shared.value, pattern)
-    return _codecs[key]
+        _codecs[table] = BytePairCodec(shared.value, pattern)
+    return _codecs[table]
