@@ -28,7 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LATIN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
 LATIN_TEXT = re.compile(r"[\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]*").fullmatch
 # Entries kept per Python worker; when a store is full it starts anew.
-PIECES_KEPT, PAIRS_KEPT = 350_000, 200_000
+PIECES_KEPT, PAIRS_KEPT = 250_000, 150_000
+ROWS_AT_ONCE = 200
 NEVER = float("inf")
 
 
@@ -151,19 +152,19 @@ class BytePairColumns:
         @F.pandas_udf("array<int>")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             codec = _codec(table, shared, pattern)
-            for texts in batches:
+            for texts in _small(batches):
                 yield pd.Series([codec.encode(t or "") for t in texts], dtype=object)
 
         @F.pandas_udf("binary")
         def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             codec = _codec(table, shared, pattern)
-            for rows in batches:
+            for rows in _small(batches):
                 yield pd.Series([b"" if ids is None else codec.decode(ids) for ids in rows], dtype=object)
 
         @F.pandas_udf("ids array<int>, decoded binary")
         def round_trip(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             codec = _codec(table, shared, pattern)
-            for texts in batches:
+            for texts in _small(batches):
                 ids = [codec.encode(t or "") for t in texts]
                 yield pd.DataFrame({"ids": pd.Series(ids, dtype=object),
                                     "decoded": pd.Series([codec.decode(i) for i in ids], dtype=object)})
@@ -181,6 +182,12 @@ class BytePairColumns:
         return self._round_trip(text)
 
 
+def _small(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The same rows in small batches, so that the ids of few texts are in memory at once."""
+    for rows in batches:
+        yield from (rows.iloc[i:i + ROWS_AT_ONCE] for i in range(0, len(rows), ROWS_AT_ONCE))
+
+
 _codecs: dict[str, BytePairCodec] = {}
 
 
