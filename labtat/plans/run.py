@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.ml import PipelineModel
 
-from labtat.operators import enrich, intake, maintenance, models, percentiles, qc, quality, repeats, scorecard, sla
+from labtat.operators import enrich, intake, maintenance, models, percentiles, qc, quality, repeats, scorecard, sla, workload
 from labtat.operators import fact as fact_ops
 from labtat.plans import jobs
 from labtat.session import scratch_dir
@@ -328,6 +328,34 @@ def tat_vs_expected(spark: SparkSession, path: str) -> DataFrame:
     return enrich.tat_vs_expected(fact_ops.fact_from(t), t.qc_events)
 
 
+# Workload and the causes of misses
+
+def bench_backlog_hourly(spark: SparkSession, path: str) -> DataFrame:
+    return workload.bench_backlog_hourly(_fact(spark, path))
+
+
+def intake_surge_sla(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return workload.intake_surge_sla(fact_ops.fact_from(t), t.specimens)
+
+
+def site_gap_drivers(spark: SparkSession, path: str) -> DataFrame:
+    return workload.site_gap_drivers(_fact(spark, path))
+
+
+def companion_test_delay(spark: SparkSession, path: str) -> DataFrame:
+    return workload.companion_test_delay(_fact(spark, path))
+
+
+def sla_control_chart(spark: SparkSession, path: str) -> DataFrame:
+    return workload.sla_control_chart(_fact(spark, path))
+
+
+def qc_run_exposure(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return workload.qc_run_exposure(fact_ops.fact_from(t), t.qc_events)
+
+
 # Scorecard
 
 def _cells(spark: SparkSession, path: str) -> DataFrame:
