@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from labtat.functions.time import US_PER_MINUTE, micros
 from labtat.operators.fact import distinct_specimens
 from labtat.operators.joins import broadcast_if_small
-from labtat.operators.percentiles import SCALE, exact_percentiles, minutes_1dp, minutes_exact
+from labtat.operators.percentiles import (
+    SCALE, exact_percentiles, interpolate, minutes_1dp, minutes_exact, order_statistics,
+)
 from labtat.session import checkpoint_root
 
 
@@ -22,21 +23,27 @@ def _u(u) -> Column:
     return u if isinstance(u, Column) else F.lit(float(u))
 
 
-def p95_scale_factors(fact: DataFrame, band=(0.90, 0.96), clamp=(0.70, 1.30), u=0.5) -> DataFrame:
-    """Per test: target p95 = ``sla_min x (lo + (hi - lo) x u)``, factor = target / p95, clamped.
+def scale_factor(p95_x100: Column, sla_min: Column, band, clamp, u) -> tuple[Column, Column]:
+    """The wanted p95 in minutes and the clamped factor that leads to it.
 
     A zero p95 gives the upper clamp, because ``least`` skips the null ratio.
-    ``u`` (a number or Column) replaces a random draw in the band.
     """
     lo, hi = band
-    q = exact_percentiles(fact, ["analyte_code", "sla_min"], "tat_us", (0.95,))
-    p95 = minutes_exact(F.col("_x100_0"))
-    sla = F.col("sla_min").cast("double")
+    p95, sla = minutes_exact(p95_x100), sla_min.cast("double")
     target = sla * F.lit(lo) + sla * F.lit(hi - lo) * _u(u)
     ratio = target / F.when(p95 != 0, p95)
-    factor = F.greatest(F.lit(clamp[0]), F.least(F.lit(clamp[1]), ratio))
-    return q.select("analyte_code", "sla_min", p95.alias("p95_min"), target.alias("target_p95"),
-                    factor.alias("scale_factor"))
+    return target, F.greatest(F.lit(clamp[0]), F.least(F.lit(clamp[1]), ratio))
+
+
+def p95_scale_factors(fact: DataFrame, band=(0.90, 0.96), clamp=(0.70, 1.30), u=0.5) -> DataFrame:
+    """Per test: target p95 = ``sla_min x (lo + (hi - lo) x u)``, factor = target / p95, clamped.
+
+    ``u`` (a number or Column) replaces a random draw in the band.
+    """
+    q = exact_percentiles(fact, ["analyte_code", "sla_min"], "tat_us", (0.95,))
+    target, factor = scale_factor(F.col("_x100_0"), F.col("sla_min"), band, clamp, u)
+    return q.select("analyte_code", "sla_min", minutes_exact(F.col("_x100_0")).alias("p95_min"),
+                    target.alias("target_p95"), factor.alias("scale_factor"))
 
 
 def rescale_us(tat_us: Column, factor: Column) -> Column:
@@ -51,7 +58,7 @@ def calibrate_results(results: DataFrame, specimens: DataFrame, factors: DataFra
     other columns are unchanged.
     """
     cols = results.columns
-    rows = results.distinct()
+    rows = results.repartition("specimen_id").distinct()  # the join below needs no further shuffle
     spec = distinct_specimens(specimens, ["specimen_id", "received_ts"])
     fac = broadcast_if_small(factors.select("analyte_code", "scale_factor").distinct())
     joined = rows.join(spec, "specimen_id", "left").join(fac, "analyte_code", "left")
@@ -69,55 +76,41 @@ def backfill_reported_ts(specimens: DataFrame, results: DataFrame) -> DataFrame:
     """
     cols = specimens.columns
     last = results.groupBy("specimen_id").agg(F.max("verified_ts").alias("_last"))
-    return (specimens.distinct().join(last, "specimen_id", "left")
+    return (specimens.repartition("specimen_id").distinct().join(last, "specimen_id", "left")
             .withColumn("reported_ts", F.coalesce(F.col("_last"), F.col("reported_ts")))
             .select(*cols))
 
 
-IN_BAND_SCHEMA = T.StructType([
-    T.StructField("analyte_code", T.StringType()),
-    T.StructField("sla_min", T.IntegerType()),
-    T.StructField("rounds", T.IntegerType()),
-    T.StructField("p95_min", T.DoubleType()),
-    T.StructField("in_band", T.BooleanType()),
-])
-
-
 def calibrate_until_in_band(fact: DataFrame, band=(0.90, 0.96), clamp=(0.70, 1.30), u=0.5,
                             max_rounds: int = 10) -> DataFrame:
     """Repeat p95 calibration until every test's p95 is inside its band or ``max_rounds`` pass.
 
-    Each round reads only per-test flags (one row per test) on the driver to
-    decide whether to continue; the rescaled turnaround stays distributed and
-    its lineage is cut with ``checkpoint()`` in the shared checkpoint folder.
+    Scaling by a positive factor and rounding keeps the order of the turnarounds,
+    so the two values around a test's p95 stay the ones around it.  One pass over
+    the fact reads them; all rounds then run on one row per test.
     """
     checkpoint_root(fact.sparkSession)
     lo_p, hi_p = (int(round(b * SCALE)) for b in band)
-    cur = fact.select("result_id", "analyte_code", "sla_min", "tat_us")
-
-    def status(df: DataFrame) -> DataFrame:
-        q = exact_percentiles(df, ["analyte_code", "sla_min"], "tat_us", (0.95,))
-        target_x100 = F.col("sla_min").cast("long") * F.lit(US_PER_MINUTE)
-        inside = ((F.col("_x100_0") >= target_x100 * lo_p) & (F.col("_x100_0") <= target_x100 * hi_p))
-        return q.select("analyte_code", "sla_min", "_x100_0", inside.alias("in_band"))
-
-    rounds = 0
-    st = status(cur)
-    while rounds < max_rounds:
-        if st.where(~F.col("in_band")).limit(1).count() == 0:
-            break
-        # One row per (test, target) of the fact, so bounded by the tests table the fact
-        # was joined to; counting it first would recompute the percentiles.
-        factors = p95_scale_factors(cur, band, clamp, u).select("analyte_code", "scale_factor")
-        cur = (cur.join(F.broadcast(factors), "analyte_code", "left")
-               .withColumn("tat_us", F.coalesce(rescale_us(F.col("tat_us"), F.col("scale_factor")),
-                                                F.col("tat_us")))
-               .drop("scale_factor")
-               .checkpoint())
-        rounds += 1
-        st = status(cur)
-    return st.select("analyte_code", "sla_min", F.lit(rounds).cast("int").alias("rounds"),
-                     minutes_1dp(F.col("_x100_0")).alias("p95_min"), "in_band").orderBy("analyte_code")
+    around = order_statistics(fact, ["analyte_code", "sla_min"], "tat_us", (0.95,))
+    p95 = lambda pair: interpolate(pair["low"], pair["high"], F.col("_p0.frac100"))
+
+    def scaled(pair: Column) -> Column:
+        _, factor = scale_factor(p95(pair), F.col("sla_min"), band, clamp, u)
+        return F.struct(*(F.coalesce(rescale_us(pair[c], factor), pair[c]).alias(c) for c in ("low", "high")))
+
+    start = F.array(F.struct(F.col("_p0.low").alias("low"), F.col("_p0.high").alias("high")))
+    after = F.aggregate(F.array(*map(F.lit, range(max_rounds))), start,
+                        lambda done, _: F.concat(done, F.array(scaled(F.element_at(done, -1)))))
+    target_x100 = F.col("sla_min").cast("long") * F.lit(US_PER_MINUTE)
+    rounds = (around.select("analyte_code", "sla_min", "_p0", F.posexplode(after).alias("rounds", "pair"))
+              .select("analyte_code", "sla_min", "rounds", p95(F.col("pair")).alias("_x100"))
+              .withColumn("in_band", F.col("_x100").between(target_x100 * lo_p, target_x100 * hi_p))
+              .checkpoint())
+    settled = rounds.groupBy("rounds").agg(F.bool_and("in_band").alias("all_in")).where(F.coalesce("all_in", F.lit(True)))
+    last = settled.agg(F.min("rounds")).first()[0]
+    return (rounds.where(F.col("rounds") == (max_rounds if last is None else last))
+            .select("analyte_code", "sla_min", "rounds", minutes_1dp(F.col("_x100")).alias("p95_min"), "in_band")
+            .orderBy("analyte_code"))
 
 
 # ------------------------------------------------------------ table upkeep

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import reduce
 from pathlib import Path
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from labtat.functions.time import utc_date
 from labtat.operators import fact as fact_ops
 from labtat.operators import intake, percentiles, qc, quality, scorecard, sla
 from labtat.operators.joins import broadcast_if_small
+from labtat.session import checkpoint_root
 from labtat.sources.schemas import ABNORMAL_FLAGS, BENCHES, PRIORITIES, SEVERITIES, required_columns
 from labtat.sources.sinks import export_csv, write_parquet
 from labtat.sources.tables import LabTables
@@ -71,7 +73,8 @@ def lab_ingest(tables: LabTables, out_dir: str) -> DataFrame:
     }
     checked = {}
     for name, df in tables.as_dict().items():
-        rows = df.distinct()
+        # Partitioned as the reference check below needs it.
+        rows = (df.repartition("specimen_id") if "specimen_id" in df.columns else df).distinct()
         checked[name] = rows.withColumn("broken_rules", _broken(rules[name]) if rules[name]
                                         else F.array().cast("array<string>"))
 
@@ -115,9 +118,12 @@ def lab_ingest(tables: LabTables, out_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
-def operational_reports(tables: LabTables) -> dict[str, DataFrame]:
-    """The five operational reports, by output name."""
-    fact = fact_ops.fact_from(tables)
+# What the reports read of the fact.
+REPORT_COLUMNS = ["analyte_code", "source_site", "shift", "bench", "sla_min", "verified_ts", "tat_us", "hit"]
+
+
+def operational_reports(tables: LabTables, fact: DataFrame) -> dict[str, DataFrame]:
+    """The five operational reports over the turnaround ``fact``, by output name."""
     return {
         "sla_by_shift": sla.sla_by_shift(fact),
         "sla_by_site": sla.sla_by_site(fact),
@@ -129,14 +135,16 @@ def operational_reports(tables: LabTables) -> dict[str, DataFrame]:
 
 def sla_report_export(tables: LabTables, out_dir: str) -> DataFrame:
     """Write each operational report as a CSV folder under ``out_dir``; return row counts
-    read back from the written files."""
+    read back from the written files.  The fact is joined once and kept for all reports."""
     spark = tables.analytes.sparkSession
+    fact = fact_ops.fact_from(tables).select(*REPORT_COLUMNS).persist(StorageLevel.DISK_ONLY)
     counts = []
-    for name, df in operational_reports(tables).items():
+    for name, df in operational_reports(tables, fact).items():
         path = f"{out_dir}/{name}"
         export_csv(df, path)
         counts.append(spark.read.option("header", True).csv(path)
                       .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
+    fact.unpersist()
     return _union(counts)
 
 
@@ -145,7 +153,8 @@ def analyte_shift_scorecard_report(spark: SparkSession, tables: LabTables, sql_f
     """Run the test-by-shift SQL file over the published views, pivot it into the
     matrix, write matrix (CSV) and insight lines (text); return the matrix."""
     register_views(tables)
-    cells = sql_file_query(spark, sql_file)
+    checkpoint_root(spark)
+    cells = sql_file_query(spark, sql_file).checkpoint()  # one row per test and shift, read three times
     matrix = scorecard.sla_matrix(cells)
     export_csv(matrix, f"{out_dir}/sla_matrix")
     (scorecard.sla_insights(cells).select("line").coalesce(1)

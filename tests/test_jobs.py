@@ -81,6 +81,25 @@ def test_ingest_partitions_rows_and_reruns(spark, odd, tmp_path):
     assert os.path.isdir(f"{out}/clean/specimens")
 
 
-def test_fact_table_rerun_replaces_partitions(spark, odd):
-    a = [tuple(r) for r in run.fact_table_build(spark, odd).collect()]
-    assert sum(r[1] for r in a) == run.sla_result(spark, odd).count()
+def test_fact_table_rerun_replaces_partitions(spark, odd, tmp_path):
+    tables, out = load_tables(spark, odd), str(tmp_path / "fact")
+    first = jobs.fact_table_build(tables, out).collect()
+    stored = sorted(map(str, spark.read.parquet(out).collect()))
+    assert sum(r["rows"] for r in first) == len(stored) == run.sla_result(spark, odd).count()
+    assert jobs.fact_table_build(tables, out).collect() == first
+    assert sorted(map(str, spark.read.parquet(out).collect())) == stored
+
+
+def test_ingest_names_the_broken_rules(spark, odd, tmp_path):
+    out = str(tmp_path / "ingest")
+    jobs.lab_ingest(load_tables(spark, odd), out)
+    found = {(r[0], r[1]) for r in spark.read.parquet(f"{out}/quarantine/results")
+             .selectExpr("result_id", "explode(broken_rules) AS rule").collect() if r[1] in ("specimen_known", "flag_allowed")}
+    _, want = duck(odd, """
+        WITH good AS (
+          SELECT specimen_id FROM specimens
+          WHERE priority IN ('STAT', 'ROUTINE') AND received_ts >= collected_ts AND reported_ts >= received_ts
+            AND source_site IS NOT NULL AND patient_id IS NOT NULL)
+        SELECT DISTINCT result_id, 'specimen_known' FROM results WHERE specimen_id NOT IN (SELECT specimen_id FROM good)
+        UNION SELECT DISTINCT result_id, 'flag_allowed' FROM results WHERE abnormal_flag NOT IN ('N', 'L', 'H')""")
+    assert found == set(want)
