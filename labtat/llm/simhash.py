@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
@@ -136,7 +136,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document left of each group of near duplicates, the one with the smallest id."""
+    """``docs`` with one document left of each group of near duplicates, the one with the smallest id.
+
+    Repeated rows of that document are dropped too.  Rows without an id cannot be
+    told apart by it, so they all stay; an empty table stays empty.
+    """
     groups = near_duplicates(docs, id_col, text_col)
-    return docs.join(groups.filter(F.col(id_col) != F.col("component_id")).select(id_col), id_col, "left_anti") \
-               .select(docs.columns)
+    copies = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col)
+    same_id = Window.partitionBy(id_col).orderBy(id_col)  # the join has dealt and sorted the rows so already
+    return docs.select(id_col, F.struct(*docs.columns).alias("row")).join(copies, id_col, "left_anti") \
+               .withColumn("place", F.when(F.col(id_col).isNotNull(), F.row_number().over(same_id))) \
+               .filter("place is null or place = 1").select("row.*")
