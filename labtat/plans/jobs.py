@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from labtat.functions.rounding import pct, round_ratio
 from labtat.functions.time import utc_date
 from labtat.operators import fact as fact_ops
-from labtat.operators import intake, percentiles, qc, quality, scorecard, sla
+from labtat.operators import intake, maintenance, percentiles, qc, quality, scorecard, sla
 from labtat.operators.joins import broadcast_if_small
 from labtat.session import checkpoint_root
 from labtat.sources.schemas import ABNORMAL_FLAGS, BENCHES, PRIORITIES, SEVERITIES, required_columns
@@ -133,19 +133,52 @@ def operational_reports(tables: LabTables, fact: DataFrame) -> dict[str, DataFra
     }
 
 
+def _write_reports(reports: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write each report as a CSV folder under ``out_dir`` and return what can be read back."""
+    written = {}
+    for name, df in reports.items():
+        export_csv(df, f"{out_dir}/{name}")
+        written[name] = df.sparkSession.read.schema(df.schema).option("header", True).csv(f"{out_dir}/{name}")
+    return written
+
+
 def sla_report_export(tables: LabTables, out_dir: str) -> DataFrame:
     """Write each operational report as a CSV folder under ``out_dir``; return row counts
     read back from the written files.  The fact is joined once and kept for all reports."""
-    spark = tables.analytes.sparkSession
     fact = fact_ops.fact_from(tables).select(*REPORT_COLUMNS).persist(StorageLevel.DISK_ONLY)
-    counts = []
-    for name, df in operational_reports(tables, fact).items():
-        path = f"{out_dir}/{name}"
-        export_csv(df, path)
-        counts.append(spark.read.option("header", True).csv(path)
-                      .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
+    written = _write_reports(operational_reports(tables, fact), out_dir)
+    fact.unpersist()
+    return _union([df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+                   for name, df in written.items()])
+
+
+def nightly_lab_release(tables: LabTables, out_dir: str) -> DataFrame:
+    """Clean the extracts and publish tables, turnaround fact and reports under ``out_dir``.
+
+    Only rows that :func:`lab_ingest` keeps are published; the others go to
+    ``<out_dir>/quarantine`` with the rules they break.  The published specimens
+    carry the latest verification time of their good results as report time.
+    Tables are Parquet and reports CSV; a rerun replaces them all.  Output: name,
+    row count and path of each.
+    """
+    spark = tables.analytes.sparkSession
+    lab_ingest(tables, out_dir)
+    paths = {name: f"{out_dir}/clean/{name}" for name in tables.as_dict()}
+    clean = {name: spark.read.parquet(path) for name, path in paths.items()}
+    paths["specimens"] = f"{out_dir}/tables/specimens"
+    write_parquet(maintenance.backfill_reported_ts(clean["specimens"], clean["results"]), paths["specimens"])
+    published = LabTables(**clean | {"specimens": spark.read.parquet(paths["specimens"])})
+
+    fact = fact_ops.fact_from(published).persist(StorageLevel.DISK_ONLY)
+    paths["sla_result"] = f"{out_dir}/tables/sla_result"
+    write_parquet(fact_ops.sla_result(fact), paths["sla_result"])
+    reports = _write_reports(operational_reports(published, fact), f"{out_dir}/reports")
     fact.unpersist()
-    return _union(counts)
+    outputs = published.as_dict() | {"sla_result": spark.read.parquet(paths["sla_result"])} | reports
+    paths |= {name: f"{out_dir}/reports/{name}" for name in reports}
+    return _union([df.agg(F.count(F.lit(1)).alias("rows"))
+                   .select(F.lit(name).alias("output"), "rows", F.lit(paths[name]).alias("path"))
+                   for name, df in outputs.items()])
 
 
 def analyte_shift_scorecard_report(spark: SparkSession, tables: LabTables, sql_file: str,

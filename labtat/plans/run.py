@@ -400,6 +400,10 @@ def sla_report_export(spark: SparkSession, path: str) -> DataFrame:
     return jobs.sla_report_export(load_tables(spark, path), scratch_dir(spark, "sla_reports"))
 
 
+def nightly_lab_release(spark: SparkSession, path: str) -> DataFrame:
+    return jobs.nightly_lab_release(load_tables(spark, path), scratch_dir(spark, "nightly_release"))
+
+
 def analyte_shift_scorecard_report(spark: SparkSession, path: str) -> DataFrame:
     return jobs.analyte_shift_scorecard_report(spark, load_tables(spark, path), jobs.SCORECARD_SQL_FILE,
                                                scratch_dir(spark, "scorecard"))
@@ -443,6 +447,13 @@ def tat_miss_classifier(spark: SparkSession, path: str) -> DataFrame:
     return models.score_miss(PipelineModel.load(where), test)
 
 
+def miss_model_monitor(spark: SparkSession, path: str) -> DataFrame:
+    train, later = models.split_at(_fact(spark, path), MODEL_CUTOFF)
+    where = scratch_dir(spark, "miss_model")
+    models.fit_miss_classifier(train).write().overwrite().save(where)
+    return models.weekly_misses(PipelineModel.load(where), later)
+
+
 def tat_minutes_regression(spark: SparkSession, path: str) -> DataFrame:
     train, test = models.split_at(_fact(spark, path), MODEL_CUTOFF)
     where = scratch_dir(spark, "tat_model")

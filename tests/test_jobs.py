@@ -6,7 +6,7 @@ import pytest
 
 from labtat.operators import sla_sql
 from labtat.plans import jobs, jobs_sql, run
-from labtat.sources.tables import load_tables
+from labtat.sources.tables import LabTables, load_tables
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -103,3 +103,25 @@ def test_ingest_names_the_broken_rules(spark, odd, tmp_path):
         SELECT DISTINCT result_id, 'specimen_known' FROM results WHERE specimen_id NOT IN (SELECT specimen_id FROM good)
         UNION SELECT DISTINCT result_id, 'flag_allowed' FROM results WHERE abnormal_flag NOT IN ('N', 'L', 'H')""")
     assert found == set(want)
+
+
+def test_nightly_release_publishes_good_rows_only(spark, odd, tmp_path):
+    out, tables = str(tmp_path / "release"), load_tables(spark, odd)
+    first = {r["output"]: r for r in jobs.nightly_lab_release(tables, out).collect()}
+    assert len(first) == 11 and all(r["path"].startswith(out) for r in first.values())
+    assert first == {r["output"]: r for r in jobs.nightly_lab_release(tables, out).collect()}
+    read = lambda name: spark.read.parquet(first[name]["path"])
+    results, specimens = read("results"), read("specimens")
+    bad = spark.read.parquet(f"{out}/quarantine/results")
+    assert results.count() == first["results"]["rows"] and results.join(bad, "result_id", "left_semi").count() == 0
+    last = results.groupBy("specimen_id").agg({"verified_ts": "max"}).withColumnRenamed("max(verified_ts)", "last")
+    assert specimens.join(last, "specimen_id").where("last != reported_ts").count() == 0
+    assert read("sla_result").count() == first["sla_result"]["rows"] == results.count()
+    shifts = spark.read.option("header", True).csv(first["sla_by_shift"]["path"])
+    assert shifts.count() == first["sla_by_shift"]["rows"] == 3
+
+
+def test_nightly_release_of_empty_tables(spark, odd, tmp_path):
+    empty = LabTables(**{name: df.limit(0) for name, df in load_tables(spark, odd).as_dict().items()})
+    rows = jobs.nightly_lab_release(empty, str(tmp_path / "release")).collect()
+    assert len(rows) == 11 and all(r["rows"] == 0 for r in rows if r["output"] != "rolling_6hr")

@@ -31,6 +31,20 @@ def test_miss_classifier_beats_cell_rates(spark, sf001):
     assert model_loss <= base_loss
 
 
+def test_weekly_misses_follow_the_actual_ones(spark, sf001):
+    train, later = _split(spark, sf001)
+    weeks = run.miss_model_monitor(spark, sf001).collect()
+    week = F.to_date(F.date_trunc("week", "received_ts")).alias("week_start")
+    miss = (~F.col("hit")).cast("double")
+    rates = train.groupBy("analyte_code", "shift").agg(F.avg(miss).alias("r"))
+    overall = train.agg(F.avg(miss)).first()[0]
+    want = {r["week_start"]: r for r in later.join(rates, ["analyte_code", "shift"], "left").groupBy(week)
+            .agg(F.count("*").alias("n"), F.sum(miss).alias("misses"), F.sum(F.coalesce("r", F.lit(overall))).alias("usual")).collect()}
+    assert {w["week_start"]: (w["n"], w["misses"]) for w in weeks} == {k: (r["n"], r["misses"]) for k, r in want.items()}
+    gap = sum(abs(w["expected_misses"] - w["misses"]) for w in weeks)
+    assert gap <= sum(abs(r["usual"] - r["misses"]) + 0.02 * r["n"] for r in want.values())
+
+
 def test_tat_regression_beats_cell_medians(spark, sf001):
     train, test = _split(spark, sf001)
     pred = run.tat_minutes_regression(spark, sf001)
