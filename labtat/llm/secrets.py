@@ -1,8 +1,9 @@
 """Credentials in texts, told apart from sample values by who holds them.
 
 Patterns find candidates.  Some are certain enough alone; the others count only
-if the whole corpus shows the same value under few owners and in few
-repositories, because a value that many owners carry is a copied example.
+if the whole corpus shows the same value under few owners, because a value that
+many owners carry is a copied example.  One owner's value stays a secret however
+often it is repeated.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ POSSIBLE = {
 }
 KINDS = [*CERTAIN, *POSSIBLE]
 _FIND = [(kind, re.compile(p).finditer, group, least) for kind, (p, group, least) in (CERTAIN | POSSIBLE).items()]
-# Values under at most this many owners, in at most this many repositories, look live.
+# Values under at most this many owners look live; if several share one, it must also stay in this many repositories.
 MAX_OWNERS, MAX_REPOSITORIES = 2, 20
 
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("kind", T.IntegerType()),
@@ -55,26 +56,29 @@ def candidates(texts: pd.Series) -> pd.Series:
 
 
 def shared_values(found: DataFrame) -> DataFrame:
-    """``value``s of the uncertain kinds that too many owners or repositories hold: copied examples."""
+    """``value``s of the uncertain kinds that too many owners hold, or several in too many repositories: copied examples."""
     held = found.select("owner", "repository", F.explode("found").alias("c")) \
                 .filter(F.col("c.kind") >= len(CERTAIN)) \
                 .select("c.value", "owner", "repository").distinct()
     return held.groupBy("value", "owner").agg(F.count("*").alias("repositories")) \
                .groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")) \
-               .filter((F.col("owners") > MAX_OWNERS) | (F.col("repositories") > MAX_REPOSITORIES)) \
+               .filter((F.col("owners") > MAX_OWNERS)
+                       | (F.col("owners") > 1) & (F.col("repositories") > MAX_REPOSITORIES)) \
                .select("value")
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source",
-                 repository_col: str = "doc_id") -> DataFrame:
+                 repository_col: str | None = None) -> DataFrame:
     """``id_col`` and ``secrets``, an array of (``start``, ``kind``, ``end``) by start, one row per input row.
 
     ``kind`` is an index into ``KINDS``.  Null and empty texts have none.  A null
-    owner counts as an owner of its own; repeated rows get equal results.
+    owner counts as an owner of its own; repeated rows get equal results.  Without
+    a ``repository_col`` the owners alone decide.
     """
+    repository = F.lit(None) if repository_col is None else F.col(repository_col)
     checkpoint_root(docs.sparkSession)
     found = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"),
-                        F.coalesce(F.col(repository_col).cast("string"), F.lit("")).alias("repository"),
+                        F.coalesce(repository.cast("string"), F.lit("")).alias("repository"),
                         candidates(F.col(text_col)).alias("found")).checkpoint()
     plain = lambda c: F.struct(c["start"], c["kind"], c["end"])
     certain = F.transform(F.filter("found", lambda c: c["kind"] < len(CERTAIN)), plain)
@@ -110,7 +114,7 @@ def redact(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
     """``docs`` with secrets masked; documents without one pass through untouched."""
-    hit = find_secrets(docs, id_col, text_col, owner_col, id_col).filter(F.size("secrets") > 0) \
+    hit = find_secrets(docs, id_col, text_col, owner_col).filter(F.size("secrets") > 0) \
         .groupBy(F.col(id_col).alias("secret_id")).agg(F.first("secrets").alias("secret_spans"))
     joined = docs.join(hit, docs[id_col] == hit["secret_id"], "left")
     spans = hit["secret_spans"]
