@@ -58,6 +58,23 @@ def license_families(text: str | None) -> dict:
             "last_word": max(starts, default=None), "base_labels": ",".join(sorted({label for _, label in places}))}
 
 
+def shortest_match(pattern: str) -> str:
+    """A text that ``pattern`` matches: first alternatives, fewest repeats; text that it wants before itself comes first."""
+    def spell(part) -> str:
+        out = ""
+        for op, arg in part:
+            match str(op):
+                case "LITERAL": out += chr(arg)
+                case "NOT_LITERAL": out += "x"
+                case "IN": out += chr(arg[0][1] if str(arg[0][0]) == "LITERAL" else arg[0][1][0])
+                case "BRANCH": out += spell(arg[1][0])
+                case "SUBPATTERN": out += spell(arg[3])
+                case "MAX_REPEAT": out += spell(arg[2]) * arg[0]
+                case "ASSERT": out += spell(arg[1]) if arg[0] < 0 else ""
+        return out
+    return spell(re._parser.parse(pattern))
+
+
 def certain_secrets(text: str | None) -> dict:
     kinds = {"assign": (re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
                                    re.I | re.A), 2, 8),
