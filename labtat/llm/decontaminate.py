@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labtat.llm.text import let, lower_ascii, split_words
+from labtat.llm.text import let, lower_ascii, number_rows, split_words
 from labtat.operators.joins import BROADCAST_MAX_ROWS
 
 WINDOW, KEY_WORDS, SHARE = 13, 3, 20
@@ -95,7 +95,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                 ((F.col("n_hit") > 0) & (SHARE * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without those that :func:`contamination` marks; all others stay unchanged."""
-    marked = contamination(docs, benchmark, id_col).filter("contaminated").select(id_col)
-    return docs.join(marked, id_col, "left_anti").select(docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` without those that :func:`contamination` marks, each row judged alone; all others stay unchanged."""
+    rows = number_rows(docs)
+    texts = rows.select("row_key", F.col("row")[text_col].alias("text"))
+    marked = contamination(texts, benchmark, "row_key").filter("contaminated").select("row_key")
+    return rows.join(marked, "row_key", "left_anti").select("row.*")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labtat.llm.text import number_rows
 from labtat.session import checkpoint_root
 
 # Certain kinds: pattern, the group that is the value, and the value's least length.
@@ -112,11 +113,12 @@ def redact(text: Column, secrets: Column, mask: str = "[SECRET]") -> Column:
                        lambda acc: F.concat(acc["done"], F.substring(text, acc["at"] + 1, F.length(text))))
 
 
-def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
-    """``docs`` with secrets masked; documents without one pass through untouched."""
-    hit = find_secrets(docs, id_col, text_col, owner_col).filter(F.size("secrets") > 0) \
-        .groupBy(F.col(id_col).alias("secret_id")).agg(F.first("secrets").alias("secret_spans"))
-    joined = docs.join(hit, docs[id_col] == hit["secret_id"], "left")
-    spans = hit["secret_spans"]
-    clean = F.when(spans.isNull(), docs[text_col]).otherwise(redact(docs[text_col], spans))
-    return joined.select(*(clean.alias(c) if c == text_col else docs[c] for c in docs.columns))
+def redact_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "source") -> DataFrame:
+    """``docs`` with secrets masked, whatever their ids; documents without one pass through untouched."""
+    rows = number_rows(docs)
+    text, spans = F.col("row")[text_col], F.col("secrets")
+    texts = rows.select("row_key", text.alias("text"), F.col("row")[owner_col].alias("owner"))
+    hit = find_secrets(texts, "row_key", "text", "owner").filter(F.size("secrets") > 0)
+    clean = F.when(spans.isNull(), text).otherwise(redact(text, spans))
+    return rows.join(hit, "row_key", "left").select(
+        *(clean.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labtat.session import checkpoint_root
+
 # ASCII blanks between words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -16,6 +18,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``row_key``, a number of its own for each row, and ``row``, the columns of ``docs``.
+
+    The rows are checkpointed, because a table read again could number them differently.
+    """
+    checkpoint_root(docs.sparkSession)
+    return docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("row")).checkpoint()
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once per row.
 
