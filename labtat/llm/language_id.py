@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from labtat.llm.url_rules import url_host
 from labtat.session import checkpoint_root
 
-SAMPLE_ROWS = 4000  # labelled texts that the letter model is fitted on, about
+SAMPLE_ROWS = 4000  # labelled texts that the letter model is fitted on, about, in equal parts per language
+LEAST_ROWS = 20  # texts drawn of each language, about, however many languages there are
 SLOTS = 1 << 15
 SMOOTHING = 0.5
 PRIOR_PAGES = 10.0  # weight of the wider group's shares, in pages
@@ -43,13 +44,18 @@ def triple_slots(text: str) -> np.ndarray:
 
 def fit_triples(texts: DataFrame, text_col: str = "text", lang_col: str = "lang",
                 sample_rows: int = SAMPLE_ROWS) -> dict[str, np.ndarray]:
-    """Log probability of each slot per language, from a random sample of about ``sample_rows`` texts."""
+    """Log probability of each slot per language, from a random sample of about ``sample_rows`` texts.
+
+    Each language is drawn on its own, so a rare one is known in a table of any size.
+    """
     def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         counts = sum(np.bincount(triple_slots(t), minlength=SLOTS) for t in rows["text"])
         return pd.DataFrame({"lang": [key[0]], "counts": [counts]})
 
     labelled = texts.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sample = labelled.sample(min(1.0, sample_rows / max(labelled.count(), 1)), seed=7)  # where the rows lie
+    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    share = max(LEAST_ROWS, sample_rows / max(len(sizes), 1))
+    sample = labelled.sampleBy("lang", {lang: min(1.0, share / n) for lang, n in sizes.items()}, seed=7)
     rows = sample.groupBy("lang").applyInPandas(count, "lang string, counts array<long>").collect()
     smoothed = {r["lang"]: np.array(r["counts"]) + SMOOTHING for r in rows}
     return {lang: np.log(c / c.sum()) for lang, c in sorted(smoothed.items())}
