@@ -20,6 +20,7 @@ from labtat.llm.quality_model import quality_score, train_quality
 from labtat.llm.quality_rules import judge_quality
 from labtat.llm.secrets import CERTAIN, describe, find_secrets
 from labtat.llm.simhash import near_duplicates
+from labtat.llm.suffixes import drop_repeats
 from labtat.llm.text import read_table, remainder
 from labtat.llm.url_rules import judge_urls
 
@@ -115,3 +116,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each page from its text, its declaration and its host."""
     return identify_languages(read_table(spark, folder, "pages"), fit_triples(read_table(spark, folder, "documents")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without passages of 200 bytes that stand twice in the table."""
+    cut = drop_repeats(read_table(spark, folder, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
