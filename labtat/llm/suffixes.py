@@ -133,11 +133,11 @@ def _repeated(names: list[np.ndarray], answers: pd.DataFrame, kind: int) -> np.n
     return distinct[here | np.concatenate([*others, np.zeros(0, np.uint8)]).astype(bool)]
 
 
-def _merged(part: _Slice, twins: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _merged(part: _Slice, twins: np.ndarray, length: int, cut: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts with a twin close behind them, and the names of their ``length`` bytes."""
     starts, names = _picked(part, length)
     flags = np.zeros(len(part.text) + _modulus(length) + 1, np.int32)
-    flags[starts[_among(twins, names)] + 1] = 1
+    flags[starts[_among(twins, names >> np.uint64(cut))] + 1] = 1
     seen = np.cumsum(flags, dtype=np.int32)
     near = seen[_modulus(length):-1] > seen[:len(part.text)]
     starts = np.flatnonzero(near & part.own & (part.room >= length))
@@ -146,15 +146,15 @@ def _merged(part: _Slice, twins: np.ndarray, length: int) -> tuple[np.ndarray, n
     return starts, _at(text_names(part.text, _third(length)), starts, length)
 
 
-def _texts(rows: pd.DataFrame) -> list[bytes]:
-    unpack = zstandard.ZstdDecompressor().decompress
-    return [unpack(t) if t else b"" for t in rows["packed"]]
+def _texts(block: pd.Series) -> list[bytes]:
+    text, ends = zstandard.ZstdDecompressor().decompress(block["packed"]), np.cumsum(block["sizes"]).tolist()
+    return [text[a:b] for a, b in zip([0, *ends], ends)]
 
 
-def _ask(block: int, kind: int, names: list[np.ndarray], shards: int) -> pd.DataFrame:
-    """The distinct names of a block, sorted and cut into shards."""
+def _ask(block: int, kind: int, names: list[np.ndarray], shards: int, cut: int = 0) -> pd.DataFrame:
+    """The distinct names of a block, without their last ``cut`` bits, sorted and dealt to shards."""
     names, _ = _distinct(names)
-    shard = ((names >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(int)
+    shard = ((names << np.uint64(cut) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(int)
     cuts = np.flatnonzero(np.diff(shard, prepend=-1))
     # Gaps between sorted names are small; their high bytes, side by side, compress to nothing.
     planes = lambda part: np.diff(part, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
@@ -181,6 +181,28 @@ def _spans(starts: np.ndarray, ends: np.ndarray, length: int) -> list[np.ndarray
     return np.split(runs, np.searchsorted(text[new], np.arange(1, len(ends))))
 
 
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Rows (``id``, ``text``) as they lie in the table, packed into blocks of about ``BLOCK_BYTES`` with a number each."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, texts, size = [], [], 0
+        packed = lambda: pd.DataFrame({"ids": [ids], "sizes": [[len(t) for t in texts]],
+                                       "packed": [zstandard.ZstdCompressor(level=3).compress(b"".join(texts))]})
+        for batch in batches:
+            for id_, text in zip(batch["id"].tolist(), batch["text"]):
+                ids.append(id_)
+                texts.append((text or "").encode())
+                size += len(texts[-1])
+                if size >= BLOCK_BYTES:
+                    yield packed()
+                    ids, texts, size = [], [], 0
+        if ids:
+            yield packed()
+
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.withColumn("id", F.struct("id")).mapInPandas(pack, f"ids array<struct<id:{kind}>>, sizes array<long>, packed binary") \
+               .withColumn("block", F.monotonically_increasing_id()).checkpoint()
+
+
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """Per row: ``id_col``, ``n_bytes``, ``removed`` (spans of UTF-8 bytes) and ``kept`` (the other bytes).
 
@@ -189,54 +211,53 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     keep nothing; texts below ``length`` bytes stay whole; equal rows are copies of
     each other, whatever their ids; an empty table gives an empty result.
     """
-    @F.pandas_udf("binary")
-    def packed(texts: pd.Series) -> pd.Series:
-        pack = zstandard.ZstdCompressor(level=1).compress
-        return pd.Series([pack(t.encode()) if t else None for t in texts])
-
     checkpoint_root(docs.sparkSession)
-    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    blocks, shards = 1 + size // BLOCK_BYTES, 1 + size // SHARD_NAMES
-    # Equal rows must not share a block, so places in the table deal them; written, they stay as they are.
-    texts = docs.select(F.col(id_col).alias("id"), packed(F.col(text_col)).alias("packed"),
-                        F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks)).alias("block")).checkpoint()
-    asked, answered = "block long, kind int, shard int, names binary", "block long, kind int, shard int, n int, elsewhere binary"
-
-    def pick(rows: list[bytes]) -> list[np.ndarray]:
-        return [names[part.own[starts]] for part in _slices(rows, length) for starts, names in [_picked(part, length)]]
-
-    def ask_picked(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return _ask(key[0], 0, pick(_texts(rows)), 1 + shards // 8)  # about one suffix in eight is picked
-
-    def merge(rows: list[bytes], answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        twins, starts, names = _repeated(pick(rows), answers, 0), [np.zeros(0, int)], [np.zeros(0, np.uint64)]
-        for part in _slices(rows, length):
-            at, found = _merged(part, twins, length)
+    blocks = _blocks(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    size = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    shards = 1 + size // SHARD_NAMES
+    # Names of picked suffixes need only be rare by chance: a false twin in 64 costs a little work, and half the bits are saved.
+    cut = max(0, 61 - size.bit_length())
+
+    def pick(texts: list[bytes]) -> list[np.ndarray]:
+        return [names[part.own[starts]] >> np.uint64(cut)
+                for part in _slices(texts, length) for starts, names in [_picked(part, length)]]
+
+    def ask_picked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, block in batch.iterrows():
+                # About one suffix in eight is picked.
+                yield _ask(block["block"], 0, pick(_texts(block)), 1 + shards // 8, cut)
+
+    def merge(texts: list[bytes], answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        twins, starts, names = _repeated(pick(texts), answers, 0), [np.zeros(0, int)], [np.zeros(0, np.uint64)]
+        for part in _slices(texts, length):
+            at, found = _merged(part, twins, length, cut)
             starts.append(part.in_block[at])
             names.append(found)
         return np.concatenate(starts), np.concatenate(names)
 
-    def ask_merged(key: tuple, rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        return _ask(key[0], 1, [merge(_texts(rows), answers)[1]], shards)
+    def ask_merged(key: tuple, block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        return _ask(key[0], 1, [merge(_texts(block.iloc[0]), answers)[1]], shards)
 
-    def cut(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        each = _texts(rows)
-        starts, names = merge(each, answers)
+    def remove(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        texts = _texts(block.iloc[0])
+        starts, names = merge(texts, answers)
         repeated = starts[_among(_repeated([names], answers, 1), names)]
-        ends = np.cumsum([len(t) for t in each])
+        ends = np.cumsum([len(t) for t in texts])
         out = []
-        for text, end, runs in zip(each, ends, _spans(repeated, ends, length)):
+        for id_, text, end, runs in zip(block.iloc[0]["ids"], texts, ends, _spans(repeated, ends, length)):
             runs = (runs - (end - len(text))).tolist()
             edges = [0, *(x for run in runs for x in run), len(text)]
-            out.append((len(text), [{"start": a, "end": b} for a, b in runs],
+            out.append((id_, len(text), [{"start": a, "end": b} for a, b in runs],
                         b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))))
-        return pd.DataFrame(out, columns=["n_bytes", "removed", "kept"]).assign(id=rows["id"].to_numpy())
+        return pd.DataFrame(out, columns=["row", "n_bytes", "removed", "kept"])
 
-    together = lambda answers: texts.groupBy("block").cogroup(answers.groupBy("block"))
+    asked, answered = "block long, kind int, shard int, names binary", "block long, kind int, shard int, n int, elsewhere binary"
     answer = lambda pieces: pieces.groupBy("kind", "shard").applyInPandas(_answer, answered)
-    picked = answer(texts.groupBy("block").applyInPandas(ask_picked, asked)).checkpoint()
+    together = lambda answers: blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    picked = answer(blocks.mapInPandas(ask_picked, asked)).checkpoint()
     merged = answer(together(picked).applyInPandas(ask_merged, asked))
-    kind = docs.select(F.col(id_col)).schema[0].dataType.simpleString()
+    kind = docs.select(F.col(id_col).alias("id")).schema.simpleString()
     return together(picked.union(merged)).applyInPandas(
-        cut, f"n_bytes long, removed array<struct<start:long,end:long>>, kept binary, id {kind}") \
-        .select(F.col("id").alias(id_col), "n_bytes", "removed", "kept")
+        remove, f"row {kind}, n_bytes long, removed array<struct<start:long,end:long>>, kept binary") \
+        .select(F.col("row.id").alias(id_col), "n_bytes", "removed", "kept")
