@@ -27,7 +27,7 @@ LETTERS = np.array([*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)], np.uin
 MIN_LENGTH, MIN_TIMES, LEAD = 5, 3, 2  # letters and occurrences of a word; how much more often its form is used
 FILTER_WORDS = 8_000_000  # words in the filters at once: 32 MB, at half a block for each
 PROBES = 1 << 20  # edits hashed at once
-HELD_WORDS = 200_000  # different words that a task counts before it passes them on
+HELD_WORDS = 100_000  # different words that a task counts before it passes them on
 
 
 def count_words(docs: DataFrame, text_col: str = "text", min_length: int = MIN_LENGTH,

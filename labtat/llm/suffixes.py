@@ -51,9 +51,8 @@ def _third(width: int) -> int:
     return 3 ** max(k for k in range(41) if 3 ** k < width)
 
 
-def text_names(text: np.ndarray, size: int) -> np.ndarray:
-    """The name of the ``size`` bytes (a power of three) from every start that has them."""
-    names, width = text.astype(np.uint64) + np.uint64(1), 1
+def text_names(names: np.ndarray, width: int, size: int) -> np.ndarray:
+    """From the names of ``width`` bytes, those of the ``size`` bytes (powers of three) from every start that has them."""
     while width < size:
         n = max(0, len(names) - 2 * width)
         names = _triple(names, slice(0, n), slice(width, width + n), slice(2 * width, 2 * width + n))
@@ -67,33 +66,51 @@ def _at(names: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     return _triple(names, starts, starts + gap // 2, starts + gap)
 
 
-class _Slice:
-    """Some starts of neighbouring texts, with the bytes that they need behind them."""
-
-    def __init__(self, pieces: list[tuple[int, bytes]]):
-        self.text = np.frombuffer(b"".join(p for _, p in pieces), np.uint8)
-        sizes = np.array([len(p) for _, p in pieces])
-        begins = np.cumsum(sizes) - sizes
-        place = np.arange(len(self.text)) - np.repeat(begins, sizes)
-        self.room = np.repeat(sizes, sizes) - place  # bytes up to the end of the text
-        self.place = place  # in the text, but for whole slices
-        self.own = place < SLICE
-        self.in_block = np.repeat([first for first, _ in pieces], sizes) + place
+class _Suffixes:
+    """Some starts of neighbouring texts: those in the difference cover, and the names that start at each.
 
+    ``pieces`` are (place in the block, bytes): up to ``SLICE`` starts of a text and the bytes that they need behind them.
+    """
 
-def _slices(texts: list[bytes], length: int) -> Iterator[_Slice]:
+    def __init__(self, pieces: list[tuple[int, bytes]], length: int, cut: int):
+        text = np.frombuffer(b"".join(p for _, p in pieces), np.uint8)
+        firsts, sizes = np.array([(first, len(p)) for first, p in pieces], np.int32).T
+        place = np.arange(len(text), dtype=np.int32) - np.repeat(np.cumsum(sizes, dtype=np.int32) - sizes, sizes)
+        room = np.repeat(sizes, sizes) - place  # bytes up to the end of the piece
+        own, modulus = place < SLICE, _modulus(length)
+        width = length - modulus + 1
+        self.length, self.modulus, self.width = length, modulus, _third(width)
+        self.in_block, self.whole = np.repeat(firsts, sizes) + place, own & (room >= length)
+        self.every = text_names(text.astype(np.uint64) + np.uint64(1), 1, self.width)
+        in_cover = np.isin(np.arange(modulus), COVERS[modulus])[place % modulus]
+        self.starts = np.flatnonzero(in_cover & (room >= width))
+        self.names = _at(self.every, self.starts, width) >> np.uint64(cut)
+        self.own = self.names[own[self.starts]]
+
+    def merged(self, twin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts in the block with a ``twin`` close behind them, and the names of their ``length`` bytes."""
+        flags = np.zeros(len(self.whole) + self.modulus + 1, np.int32)
+        flags[self.starts[twin] + 1] = 1
+        seen = np.cumsum(flags, dtype=np.int32)
+        starts = np.flatnonzero((seen[self.modulus:-1] > seen[:len(self.whole)]) & self.whole)
+        if not len(starts):
+            return starts, np.zeros(0, np.uint64)
+        names = text_names(self.every, self.width, _third(self.length))
+        return self.in_block[starts], _at(names, starts, self.length)
+
+
+def _suffixes(texts: list[bytes], length: int, cut: int) -> Iterator[_Suffixes]:
     pieces, size, first = [], 0, 0
     for text in texts:
         for at in range(0, len(text), SLICE):
-            piece = text[at:at + SLICE + length]
-            pieces.append((first + at, piece))
-            size += len(piece)
+            pieces.append((first + at, text[at:at + SLICE + length]))
+            size += len(pieces[-1][1])
             if size >= SLICE:
-                yield _Slice(pieces)
+                yield _Suffixes(pieces, length, cut)
                 pieces, size = [], 0
         first += len(text)
     if pieces:
-        yield _Slice(pieces)
+        yield _Suffixes(pieces, length, cut)
 
 
 def _modulus(length: int) -> int:
@@ -101,15 +118,6 @@ def _modulus(length: int) -> int:
     return max([m for m in COVERS if 5 * m <= 2 * length], default=min(COVERS))
 
 
-def _picked(part: _Slice, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts in the difference cover and their names."""
-    m = _modulus(length)
-    width = length - m + 1
-    in_cover = np.isin(np.arange(m), COVERS[m])[part.place % m]
-    starts = np.flatnonzero(in_cover & (part.room >= width))
-    return starts, _at(text_names(part.text, _third(width)), starts, width)
-
-
 def _distinct(names: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The different names, sorted, and which of them are given more than once."""
     ordered = np.sort(np.concatenate([*names, np.zeros(0, np.uint64)]))
@@ -133,19 +141,6 @@ def _repeated(names: list[np.ndarray], answers: pd.DataFrame, kind: int) -> np.n
     return distinct[here | np.concatenate([*others, np.zeros(0, np.uint8)]).astype(bool)]
 
 
-def _merged(part: _Slice, twins: np.ndarray, length: int, cut: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts with a twin close behind them, and the names of their ``length`` bytes."""
-    starts, names = _picked(part, length)
-    flags = np.zeros(len(part.text) + _modulus(length) + 1, np.int32)
-    flags[starts[_among(twins, names >> np.uint64(cut))] + 1] = 1
-    seen = np.cumsum(flags, dtype=np.int32)
-    near = seen[_modulus(length):-1] > seen[:len(part.text)]
-    starts = np.flatnonzero(near & part.own & (part.room >= length))
-    if not len(starts):
-        return starts, np.zeros(0, np.uint64)
-    return starts, _at(text_names(part.text, _third(length)), starts, length)
-
-
 def _texts(block: pd.Series) -> list[bytes]:
     text, ends = zstandard.ZstdDecompressor().decompress(block["packed"]), np.cumsum(block["sizes"]).tolist()
     return [text[a:b] for a, b in zip([0, *ends], ends)]
@@ -215,26 +210,21 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     blocks = _blocks(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     size = blocks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     shards = 1 + size // SHARD_NAMES
-    # Names of picked suffixes need only be rare by chance: a false twin in 64 costs a little work, and half the bits are saved.
-    cut = max(0, 61 - size.bit_length())
-
-    def pick(texts: list[bytes]) -> list[np.ndarray]:
-        return [names[part.own[starts]] >> np.uint64(cut)
-                for part in _slices(texts, length) for starts, names in [_picked(part, length)]]
+    # Of picked names, as many bits are kept as leave one false twin in a thousand; it only adds a little work.
+    cut = max(0, 57 - size.bit_length())
 
     def ask_picked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, block in batch.iterrows():
                 # About one suffix in eight is picked.
-                yield _ask(block["block"], 0, pick(_texts(block)), 1 + shards // 8, cut)
+                yield _ask(block["block"], 0, [s.own for s in _suffixes(_texts(block), length, cut)], 1 + shards // 8, cut)
 
     def merge(texts: list[bytes], answers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        twins, starts, names = _repeated(pick(texts), answers, 0), [np.zeros(0, int)], [np.zeros(0, np.uint64)]
-        for part in _slices(texts, length):
-            at, found = _merged(part, twins, length, cut)
-            starts.append(part.in_block[at])
-            names.append(found)
-        return np.concatenate(starts), np.concatenate(names)
+        picked = list(_suffixes(texts, length, cut))
+        twins = _repeated([s.own for s in picked], answers, 0)
+        found = [s.merged(_among(twins, s.names)) for s in picked]
+        return tuple(np.concatenate([*each, none]) for each, none in zip(
+            zip(*found) if found else ([], []), (np.zeros(0, int), np.zeros(0, np.uint64))))
 
     def ask_merged(key: tuple, block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         return _ask(key[0], 1, [merge(_texts(block.iloc[0]), answers)[1]], shards)
