@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB) for the intake time series."""
 
+from labtat.operators.sla_sql import FACT_CTE_SQL
+
 # Hour start of receipt, in epoch microseconds, for distinct specimens.
 _HOURS_CTE = """
 WITH s AS (SELECT DISTINCT specimen_id, received_ts, source_site, collected_ts FROM specimens),
@@ -66,3 +68,11 @@ SELECT CASE WHEN COUNT(*) > 0 THEN CAST((20000 * CAST(COUNT(*) FILTER (WHERE
          AS HUGEINT) + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100 END AS pct_evening_receipts
 FROM s
 """
+
+TRANSFER_SUSPECT_SLA_SQL = FACT_CTE_SQL + """
+SELECT source_site, received_ts > collected_ts + INTERVAL 60 MINUTE AS suspect, COUNT(*) AS n,
+       CAST(sign(SUM(tat_us)) * ((20 * abs(SUM(tat_us)) + COUNT(*) * 60000000) // (COUNT(*) * 120000000)) AS DOUBLE) / 10
+         AS avg_tat_min,
+       CAST((20000 * COUNT(*) FILTER (WHERE hit) + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100 AS sla_hit_pct
+FROM f GROUP BY 1, 2 ORDER BY source_site NULLS FIRST, suspect
+"""

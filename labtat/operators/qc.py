@@ -147,7 +147,8 @@ def failure_recovery(fact: DataFrame, qc_events: DataFrame) -> DataFrame:
     recovery costs no more than its hours, and no bench is gathered in one task.
     """
     runs = qc_events.select("qc_id", "bench", "event_ts", "severity").distinct()
-    later = Window.partitionBy("bench").orderBy(micros("event_ts")).rangeBetween(1, Window.unboundedFollowing)
+    # Newest first, the later runs are those already read, so the window grows by one run a row.
+    later = Window.partitionBy("bench").orderBy(-micros("event_ts")).rangeBetween(Window.unboundedPreceding, -1)
     good = F.when(F.col("severity").isin("info", "warn"), F.col("event_ts"))
     spans = (runs.withColumn("recovered_ts", F.min(good).over(later)).where(F.col("severity") == F.lit(FAIL))
              .select("qc_id", "bench", F.col("event_ts").alias("failed_ts"), "recovered_ts"))

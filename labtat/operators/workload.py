@@ -121,13 +121,16 @@ def sla_control_chart(fact: DataFrame) -> DataFrame:
     wide = lambda c: F.col(c).cast("decimal(18,0)")
     gap = (wide("all_hits") * wide("n") - wide("hits") * wide("all_n")).cast(WIDE)
     spread = (wide("all_hits") * wide("misses")).cast(WIDE) * wide("n") * 9
+    # Beyond 18 digits the square no longer fits; doubles then tell the two apart well enough.
+    exceeds = F.when(F.abs(gap) < F.lit(10 ** 18), gap.cast("decimal(18,0)") * gap.cast("decimal(18,0)") > spread) \
+               .otherwise(gap.cast("double") * gap.cast("double") > spread.cast("double"))
     usual = F.col("all_hits") / F.col("all_n")
     limit = usual - 3 * F.sqrt(usual * (1 - usual) / F.col("n"))
     return (daily.withColumns({"all_n": F.sum("n").over(test), "all_hits": F.sum("hits").over(test)})
             .withColumn("misses", F.col("all_n") - F.col("all_hits"))
             .select("analyte_code", "received_date", "n", pct(F.col("hits"), F.col("n")).alias("sla_hit_pct"),
                     F.round(100 * F.greatest(limit, F.lit(0.0)), 2).alias("lower_limit_pct"),
-                    ((gap > 0) & (gap * gap > spread)).alias("below_limit"))
+                    ((gap > 0) & exceeds).alias("below_limit"))
             .orderBy("analyte_code", "received_date"))
 
 

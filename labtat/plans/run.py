@@ -13,12 +13,13 @@ import datetime as dt
 
 from pyspark.ml import PipelineModel
 
-from labtat.operators import enrich, intake, maintenance, models, percentiles, qc, quality, repeats, scorecard, sla, workload
+from labtat.operators import (enrich, intake, maintenance, models, percentiles, progress, qc, quality, repeats, scorecard, sla,
+                              trends, workload)
 from labtat.operators import fact as fact_ops
-from labtat.plans import jobs
+from labtat.plans import jobs, orders, summaries
 from labtat.session import scratch_dir
 from labtat.sources.sinks import write_parquet
-from labtat.sources.tables import load_tables, table_row_counts
+from labtat.sources.tables import load_tables, read_table, table_row_counts
 from labtat.sources.views import register_views, sql_file_query, view_row_counts
 
 
@@ -356,6 +357,51 @@ def qc_run_exposure(spark: SparkSession, path: str) -> DataFrame:
     return workload.qc_run_exposure(fact_ops.fact_from(t), t.qc_events)
 
 
+# Progress over time
+
+def bench_peak_in_progress(spark: SparkSession, path: str) -> DataFrame:
+    return progress.bench_peak_in_progress(_fact(spark, path))
+
+
+def instrument_busy_time(spark: SparkSession, path: str) -> DataFrame:
+    return progress.instrument_busy_time(read_table(spark, path, "test_runs"))
+
+
+def tat_since_last_qc(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return progress.tat_since_last_qc(fact_ops.fact_from(t), t.qc_events)
+
+
+def first_result_survival(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return progress.first_result_survival(progress.ordered_waits(read_table(spark, path, "test_orders"), t.specimens, t.results))
+
+
+def sla_change_points(spark: SparkSession, path: str) -> DataFrame:
+    return trends.sla_change_points(_fact(spark, path))
+
+
+def site_gap_interval(spark: SparkSession, path: str) -> DataFrame:
+    return trends.site_gap_interval(_fact(spark, path))
+
+
+def tat_sketch_by_period(spark: SparkSession, path: str) -> DataFrame:
+    where = scratch_dir(spark, "daily_turnaround")
+    summaries.store_daily_turnaround(_fact(spark, path), where)
+    return summaries.turnaround_by_period(spark, where)
+
+
+def shared_patients_by_site(spark: SparkSession, path: str) -> DataFrame:
+    where = scratch_dir(spark, "daily_patients")
+    summaries.store_daily_patients(load_tables(spark, path).specimens, where)
+    return summaries.shared_patients(spark, where)
+
+
+def order_reconciliation(spark: SparkSession, path: str) -> DataFrame:
+    return orders.order_reconciliation(read_table(spark, path, "test_orders"), load_tables(spark, path).results,
+                                       scratch_dir(spark, "order_reconciliation"))
+
+
 # Scorecard
 
 def _cells(spark: SparkSession, path: str) -> DataFrame:

@@ -18,6 +18,7 @@ from labtat.sources.schemas import RESULTS, SPECIMENS
 USER_KEY = "spark.labtat.jdbc.user"
 PASSWORD_KEY = "spark.labtat.jdbc.password"
 DRIVER_KEY = "spark.labtat.jdbc.driver"
+SLICE_ROWS = 1_000_000  # rows that one task reads, about, if keys are spread evenly
 FETCH_ROWS = 10_000  # rows per round trip; some drivers otherwise load a whole slice at once
 
 
@@ -51,30 +52,33 @@ def range_predicates(column: str, lo: int, hi: int, slices: int) -> list[str]:
 
 
 def key_bounds(spark: SparkSession, url: str, source: str, column: str, props: dict[str, str]) -> tuple:
-    """Smallest and largest key of a table or a parenthesised query, read from the database."""
-    row = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {source}) b",
-                          properties=props).first()
-    return row[0], row[1]
+    """Smallest and largest key and row count of a table or a parenthesised query, read from the database."""
+    return tuple(spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi, COUNT(*) AS n FROM {source}) b",
+                                 properties=props).first())
 
 
 def read_table(spark: SparkSession, url: str, source: str, schema: StructType, key: str,
-               slices: int = 8, props: dict[str, str] | None = None) -> DataFrame:
+               slices: int | None = None, props: dict[str, str] | None = None) -> DataFrame:
     """Read ``source`` (a table name or ``(SELECT ...) alias``) in ``slices`` parallel
-    key ranges and return it under the declared ``schema``."""
+    key ranges and return it under the declared ``schema``.
+
+    Unless the caller sets ``slices``, there is one for every ``SLICE_ROWS`` rows.
+    """
     props = {"fetchsize": str(FETCH_ROWS), **(props if props is not None else connection_properties(spark))}
-    lo, hi = key_bounds(spark, url, source, key, props)
+    lo, hi, rows = key_bounds(spark, url, source, key, props)
+    slices = slices or 1 + int(rows) // SLICE_ROWS
     preds = range_predicates(key, int(lo), int(hi), slices) if lo is not None else ["1 = 1"]
     raw = spark.read.jdbc(url, source, predicates=preds, properties=props)
     return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_results(spark: SparkSession, url: str, source: str = "results", slices: int = 8,
+def read_results(spark: SparkSession, url: str, source: str = "results", slices: int | None = None,
                  props: dict[str, str] | None = None) -> DataFrame:
     """The results table (or a query over it) from a database, sliced by ``result_id``."""
     return read_table(spark, url, source, RESULTS, "result_id", slices, props)
 
 
-def read_specimens(spark: SparkSession, url: str, source: str = "specimens", slices: int = 8,
+def read_specimens(spark: SparkSession, url: str, source: str = "specimens", slices: int | None = None,
                    props: dict[str, str] | None = None) -> DataFrame:
     """The specimens table from a database, sliced by ``specimen_id`` ranges."""
     return read_table(spark, url, source, SPECIMENS, "specimen_id", slices, props)

@@ -1,4 +1,4 @@
-"""Declared schemas of the five lab extracts, and their row rules.
+"""Declared schemas of the lab extracts, and their row rules.
 
 Timestamps are instants (``TimestampType``, microseconds, UTC).  The rule
 lists below are the allowed values the lab's schema declares.
@@ -51,12 +51,30 @@ QC_EVENTS = T.StructType([
     T.StructField("analyte_code", T.StringType()),
 ])
 
+TEST_ORDERS = T.StructType([
+    T.StructField("order_id", T.LongType()),
+    T.StructField("specimen_id", T.LongType()),
+    T.StructField("ordered_ts", T.TimestampType()),
+    T.StructField("analyte_codes", T.ArrayType(T.StringType())),
+])
+
+TEST_RUNS = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("result_id", T.LongType()),
+    T.StructField("instrument_id", T.StringType()),
+    T.StructField("technician_id", T.StringType()),
+    T.StructField("started_ts", T.TimestampType()),
+    T.StructField("finished_ts", T.TimestampType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "analytes": ANALYTES,
     "collection_sites": COLLECTION_SITES,
     "specimens": SPECIMENS,
     "results": RESULTS,
     "qc_events": QC_EVENTS,
+    "test_orders": TEST_ORDERS,
+    "test_runs": TEST_RUNS,
 }
 
 # Primary key of each lab table.

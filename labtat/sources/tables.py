@@ -68,7 +68,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def load_tables(spark: SparkSession, folder: str) -> LabTables:
     """Read the five lab extracts from ``folder`` (one ``<name>.parquet`` each), in UTC."""
     spark.conf.set("spark.sql.session.timeZone", UTC)
-    return LabTables(**{name: read_table(spark, folder, name) for name in SCHEMAS})
+    return LabTables(**{name: read_table(spark, folder, name) for name in LabTables.__dataclass_fields__})
 
 
 def table_row_counts(tables: LabTables) -> DataFrame:

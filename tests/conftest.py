@@ -13,7 +13,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-TABLES = ("analytes", "collection_sites", "specimens", "results", "qc_events")
+TABLES = ("analytes", "collection_sites", "specimens", "results", "qc_events", "test_orders", "test_runs")
 
 
 def data_root() -> str:

@@ -125,3 +125,15 @@ def test_nightly_release_of_empty_tables(spark, odd, tmp_path):
     empty = LabTables(**{name: df.limit(0) for name, df in load_tables(spark, odd).as_dict().items()})
     rows = jobs.nightly_lab_release(empty, str(tmp_path / "release")).collect()
     assert len(rows) == 11 and all(r["rows"] == 0 for r in rows if r["output"] != "rolling_6hr")
+
+
+def test_insight_lines_say_what_the_scorecard_says(spark, odd):
+    lines = run.sla_insights(spark, odd).collect()
+    assert [(r["section"], r["position"]) for r in lines] == [(1, 1), *((s, p) for s in (2, 3, 4) for p in (1, 2, 3))]
+    mean = run.sla_cell_mean(spark, odd).first()["overall_mean"]
+    want = [f"Mean target hit rate over test and shift cells: {mean:.2f}%"]
+    want += [f"Best cell: {r[0]} on {r[1]} shift at {r[2]:.2f}%" for r in run.sla_top_cells(spark, odd).collect()]
+    want += [f"Weakest cell: {r[0]} on {r[1]} shift at {r[2]:.2f}%, {r[3]:.1f} points below the cell mean"
+             for r in run.sla_bottom_cells(spark, odd).collect()]
+    want += [f"{r[0]} shift: {r[1]:.2f}% mean over its test cells" for r in run.sla_shift_summary(spark, odd).collect()]
+    assert [r["line"] for r in lines] == want

@@ -2,8 +2,10 @@
 
 import pytest
 
-from labtat.operators import enrich_sql, percentiles_sql
+from labtat.operators import enrich_sql, joins, percentiles, percentiles_sql
+from labtat.operators import fact as fact_ops
 from labtat.plans import run
+from labtat.sources.tables import load_tables
 from tests.conftest import assert_same, duck
 
 CASES = [
@@ -33,6 +35,20 @@ def test_matches_reference_sql(spark, sf001, odd, name, job, sql, ordered):
         assert_same(job(spark, folder), folder, sql, ordered=ordered)
 
 
+def test_percentiles_of_many_groups(spark, odd, monkeypatch):
+    """Grouped by patient, the buckets outgrow the bound for broadcasting and are joined by shuffle."""
+    t = load_tables(spark, odd)
+    fact = fact_ops.fact_from(t).join(t.specimens.select("specimen_id", "patient_id").distinct(), "specimen_id")
+    small = {r[0]: tuple(r)[1:] for r in percentiles.tat_percentiles(fact, ["patient_id"]).collect()}
+    monkeypatch.setattr(joins.broadcast_if_small, "__defaults__", (10,))
+    assert {r[0]: tuple(r)[1:] for r in percentiles.tat_percentiles(fact, ["patient_id"]).collect()} == small
+    _, rows = duck(odd, percentiles_sql.FACT_CTE_SQL + """
+        SELECT patient_id, COUNT(*), quantile_cont(tat_us, 0.5) FROM f JOIN (SELECT DISTINCT specimen_id, patient_id FROM specimens)
+        USING (specimen_id) GROUP BY 1""")
+    assert {p: n for p, n, _ in rows} == {p: r[3] for p, r in small.items()}
+    assert all(abs(small[p][4] / 100 - middle) < 1 for p, _, middle in rows)
+
+
 def _ranked(folder, keys):
     sql = (percentiles_sql.FACT_CTE_SQL +
            f"SELECT {keys}, list(tat_us ORDER BY tat_us) FROM f GROUP BY {keys}")

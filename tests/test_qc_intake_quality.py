@@ -2,7 +2,7 @@
 
 import pytest
 
-from labtat.operators import intake_sql, qc_sql, quality_sql, repeats
+from labtat.operators import intake_sql, qc, qc_sql, quality_sql, repeats
 from labtat.plans import run
 from tests.conftest import assert_same
 
@@ -22,6 +22,7 @@ CASES = [
     ("rolling_intake", run.rolling_intake, intake_sql.ROLLING_INTAKE_SQL, True),
     ("rolling_intake_clock", run.rolling_intake_clock, intake_sql.ROLLING_INTAKE_CLOCK_SQL, True),
     ("transfer_suspects", run.transfer_suspects, intake_sql.TRANSFER_SUSPECTS_SQL, True),
+    ("transfer_suspect_sla", run.transfer_suspect_sla, intake_sql.TRANSFER_SUSPECT_SLA_SQL, True),
     ("check_evening_share", run.check_evening_share, intake_sql.CHECK_EVENING_SHARE_SQL, True),
     ("check_clock_skew", run.check_clock_skew, quality_sql.CHECK_CLOCK_SKEW_SQL, True),
     ("check_negative_tat", run.check_negative_tat, quality_sql.CHECK_NEGATIVE_TAT_SQL, True),
@@ -35,6 +36,16 @@ CASES = [
 ]
 
 
+def test_recovery_of_a_bench_with_very_many_runs(spark):
+    """Made-up runs, one a second, of which every thousandth fails: each recovers a second later."""
+    runs = spark.range(200_000).selectExpr(
+        "id AS qc_id", "timestamp_seconds(1740000000 + id) AS event_ts", "'chem' AS bench",
+        "IF(id % 1000 = 0, 'fail', 'info') AS severity", "CAST(null AS string) AS analyte_code")
+    fact = spark.createDataFrame([], "bench string, verified_ts timestamp, tat_us long")
+    found = qc.failure_recovery(fact, runs).groupBy("recovery_min", "n").count().collect()
+    assert [(round(60 * r["recovery_min"], 6), r["n"], r["count"]) for r in found] == [(1.0, 0, 200)]
+
+
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, odd, name, job, sql, ordered):
     for folder in (sf001, odd):
