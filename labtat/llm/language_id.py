@@ -9,6 +9,7 @@ address suffix, and these by all pages.  Bayes' rule joins the three.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
@@ -25,12 +26,38 @@ SMOOTHING = 0.5
 PRIOR_PAGES = 10.0  # weight of the wider group's shares, in pages
 # Letter triples overlap and repeat, so a text is worth this many of them at most.
 TEXT_WEIGHT = 40.0
-_HIDDEN = re.compile(r"(?is)<(script|style|nav|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;")
+_MARK = re.compile(r"(?i)<(?:(script|style|nav|footer)\b)?|&#?\w+;")
+_ENTITY = re.compile(r"&#?\w+;")
+_CLOSE = re.compile(r"(?i)</(script|style|nav|footer)\s*>")
 
 
 def visible_text(html: str) -> str:
-    """The text outside tags, comments, scripts, styles, menus and footers."""
-    return _HIDDEN.sub(" ", html)
+    """The text outside tags, comments, scripts, styles, menus and footers.
+
+    Where each kind of mark ends for the last time is known beforehand, so an
+    unclosed one costs no search, and the time grows with the page alone.
+    """
+    closes: dict[str, list[tuple[int, int]]] = {}
+    for m in _CLOSE.finditer(html):
+        closes.setdefault(m[1].lower(), []).append(m.span())
+    last_tag, last_comment = html.rfind(">"), html.rfind("-->")  # all marks but entities end with the former
+    out, at = [], 0
+    while m := _MARK.search(html, at):
+        start, end = m.span()
+        if m[0][0] == "<":
+            if start > last_tag:
+                break
+            spans = closes.get((m[1] or "").lower(), [])
+            close = bisect_left(spans, (end, 0))
+            if close < len(spans):
+                end = spans[close][1]
+            elif html.startswith("<!--", start) and last_comment >= start + 4:
+                end = html.index("-->", start + 4) + 3
+            else:
+                end = html.index(">", start) + 1
+        out += html[at:start], " "
+        at = end
+    return "".join([*out, _ENTITY.sub(" ", html[at:])])
 
 
 def triple_slots(text: str) -> np.ndarray:
@@ -66,12 +93,17 @@ def identify_languages(pages: DataFrame, model: dict[str, np.ndarray], id_col: s
     """``id_col``, ``lang``, ``probability``, ``text_lang`` and ``declared`` for every row of ``pages``.
 
     Null or textless pages are judged by declaration and host alone, and ties go
-    to the first language by name.  Null addresses share one nameless host.
+    to the first language by name.  Null addresses share one nameless host.  A
+    ``model`` without languages, as from an empty table, leaves all but ``declared`` null.
     """
     checkpoint_root(pages.sparkSession)
     langs, table = list(model), np.array(list(model.values()))
+    first_tag = F.regexp_extract(F.col(html_col), r"(?is)\A.*?<html\b([^>]*)", 1)
+    declared = F.lower(F.regexp_extract(first_tag, r"(?i)\blang\s*=\s*[\"']?([a-z]+)", 1))
     if not langs:
-        raise ValueError("the letter model knows no language")
+        unknown = lambda kind, name: F.lit(None).cast(kind).alias(name)
+        return pages.select(F.col(id_col), unknown("string", "lang"), unknown("double", "probability"),
+                            unknown("string", "text_lang"), F.nullif(declared, F.lit("")).alias("declared"))
 
     @F.pandas_udf("array<double>")
     def likelihood(htmls: pd.Series) -> pd.Series:
@@ -83,7 +115,6 @@ def identify_languages(pages: DataFrame, model: dict[str, np.ndarray], id_col: s
             out.append(score / score.sum())
         return pd.Series(out)
 
-    declared = F.lower(F.regexp_extract(F.col(html_col), r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
     host = url_host(F.col(url_col))
     seen = pages.select(F.col(id_col).alias("id"), host.alias("host"), F.substring_index(host, ".", -1).alias("suffix"),
                         F.coalesce(declared, F.lit("")).alias("declared"),

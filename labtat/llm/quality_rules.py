@@ -16,9 +16,9 @@ from labtat.session import checkpoint_root
 
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
 # Measures per text, and the least spread that counts as usual for each.
-MEASURES = {"word_length": 0.5, "symbols": 0.05, "marks": 0.1, "capitals": 0.03, "repeats": 0.1, "copied_lines": 0.05}
+MEASURES = {"word_length": 0.5, "symbols": 0.05, "marks": 0.1, "capitals": 0.03, "repeats": 0.1, "copied_lines": 0.1}
 SPREADS = 4.0  # allowed distance above the upper quartile, in interquartile ranges
-MIN_ROWS = 200  # a smaller group is judged by its language, and that by all rows
+WIDER_ROWS = 200  # a group's limits lean towards those of its language, and these to all rows', as if by so many rows
 
 
 def repeated_words(words: Column) -> Column:
@@ -46,14 +46,14 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without its text, with a struct ``m`` of word counts and the ``MEASURES``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda l: l.rlike(r"[^\x20\x09-\x0D]"))
-    repeated = let(lines, lambda l: F.size(l) - F.size(F.array_distinct(l)))
+    counted_lines = let(lines, lambda l: F.struct(F.size(l).alias("n"), F.size(F.array_distinct(l)).alias("different")))
     counted = let(split_words(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
         repeated_words(w).cast("long").alias("n_repeat_words")))
     return docs.withColumns({
         "c": counted, "n_symbols": F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long"),
-        "n_dup_lines": repeated.cast("long"), "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "lines": counted_lines, "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
         "n_marks": F.regexp_count(text, F.lit(r"\p{Punct}"))}).drop(text_col)
 
 
@@ -71,11 +71,12 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                                         F.coalesce(F.col(source_col), F.lit("")).alias("source")))
     n = F.greatest(F.col("c.n_words"), F.lit(1)).cast("double")
     letters = F.greatest(F.col("c.word_chars"), F.lit(1)).cast("double")
+    copied = F.col("lines.n") - F.col("lines.different")
     measured = counted.select(
-        "id", "lang", "source", "c.*", "n_symbols", "n_dup_lines",
+        "id", "lang", "source", "c.*", "n_symbols", copied.cast("long").alias("n_dup_lines"),
         (letters / n).alias("word_length"), (F.col("n_symbols") / n).alias("symbols"), (F.col("n_marks") / n).alias("marks"),
         (F.col("n_capitals") / letters).alias("capitals"), (F.col("c.n_repeat_words") / n).alias("repeats"),
-        (F.col("n_dup_lines") / n).alias("copied_lines")) \
+        (copied / F.greatest("lines.n", F.lit(1))).alias("copied_lines")) \
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                     | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))) \
         .checkpoint()  # a few numbers per text, read for the sketches and again for the verdicts
@@ -92,7 +93,7 @@ def usual_limits(measured: DataFrame) -> DataFrame:
     """Per language and source, the largest usual value ``limit_<measure>`` of each measure.
 
     One pass builds a sketch per group; the sketches then merge into those of the
-    languages and of the whole table, which stand in for groups of few rows.
+    languages and of the whole table.  The fewer rows a group has, the more its limits follow the wider ones.
     """
     groups = measured.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in MEASURES))
@@ -107,7 +108,6 @@ def usual_limits(measured: DataFrame) -> DataFrame:
     whole = limits(merged([]).filter("n > 0"), [], "whole")
     joined = limits(groups, ["lang", "source"], "own").join(limits(merged(["lang"]), ["lang"], "by_lang"), "lang") \
                                                       .join(F.broadcast(whole))  # one row
-    chosen = F.when(F.col("own.n") >= MIN_ROWS, F.col("own")) \
-              .when(F.col("by_lang.n") >= MIN_ROWS, F.col("by_lang")).otherwise(F.col("whole"))
-    return joined.select("lang", "source", chosen.alias("l")) \
-                 .select("lang", "source", *(F.col(f"l.{m}").alias(f"limit_{m}") for m in MEASURES))
+    lean = lambda name, m, wider: (F.col(f"{name}.n") * F.col(f"{name}.{m}") + WIDER_ROWS * wider) / (F.col(f"{name}.n") + WIDER_ROWS)
+    return joined.select("lang", "source", *(lean("own", m, lean("by_lang", m, F.col(f"whole.{m}"))).alias(f"limit_{m}")
+                                             for m in MEASURES))

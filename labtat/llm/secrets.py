@@ -25,12 +25,13 @@ CERTAIN = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
-# Kinds that need the owners' evidence.
+# Kinds that need the owners' evidence.  A match starts only where no character of its kind stands before it,
+# so a long run of such characters is read once.
 POSSIBLE = {
     "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]+-----END [A-Z ]*PRIVATE KEY-----", 0, 40),
-    "web_token": (r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
+    "web_token": (r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
     "service_key": (r"\b(?:gh[opsu]_|glpat-|xox[abp]-|sk_live_)[A-Za-z0-9_-]+", 0, 20),
-    "login_url": (r"\b[a-z][a-z0-9+]*://[^\s/:@]+:([^\s/:@]+)@", 1, 6),
+    "login_url": (r"(?<![\w+])[a-z][a-z0-9+]*://[^\s/:@]+:([^\s/:@]+)@", 1, 6),
     "upper_hex": (r"\b(?=[0-9A-F]*[A-F])(?=[0-9A-F]*[0-9])[0-9A-F]{32,}\b", 0, 32),
 }
 KINDS = [*CERTAIN, *POSSIBLE]

@@ -15,15 +15,17 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from labtat.llm.components import component_roots
+from labtat.llm.text import number_rows
 from labtat.session import checkpoint_root
 
 RADIUS, SHINGLE, SEED = 3, 3, 42
+COMMON = 10_000
 TILE = 1024  # fingerprints of a tile, on average; two tiles meet in one task
 HASHES_AT_ONCE = 65_536
 
@@ -125,25 +127,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     checkpoint_root(docs.sparkSession)
     marked = docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col)).alias("fingerprint")).checkpoint()
-    firsts = marked.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    firsts = marked.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     roots = component_roots(near_links(firsts.select("fingerprint"), radius))
     linked = firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
     shared = linked.groupBy("root").agg(F.min("first").alias("component"))
     linked = linked.join(shared, "root").select("fingerprint", "component")
     named = firsts.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component", "first").alias("component_id"))
-    return marked.join(named, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+        "fingerprint", "copies", F.coalesce("component", "first").alias("component_id")).checkpoint()
+    # All copies of a text share a fingerprint.  Of those with a share of the rows that one task
+    # would feel there are COMMON at most, so they are sent to the rows instead.
+    common = F.broadcast(named.filter(F.col("copies") * COMMON > marked.count()))
+    rare = marked.join(common, "fingerprint", "left_anti").join(named, "fingerprint")
+    return marked.join(common, "fingerprint").unionByName(rare).select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document left of each group of near duplicates, the one with the smallest id.
+    """``docs`` with one row left of each group of near duplicates, the one with the smallest id.
 
-    Repeated rows of that document are dropped too.  Rows without an id cannot be
-    told apart by it, so they all stay; an empty table stays empty.
+    Rows are told apart by a number of their own, so different texts that share an
+    id all stay, and copies go whether they have ids or not; a row without an id
+    stays only if its whole group has none.  Texts without a word are duplicates of
+    each other; an empty table stays empty.
     """
-    groups = near_duplicates(docs, id_col, text_col)
-    copies = groups.filter(F.col(id_col) != F.col("component_id")).select(id_col)
-    same_id = Window.partitionBy(id_col).orderBy(id_col)  # the join has dealt and sorted the rows so already
-    return docs.select(id_col, F.struct(*docs.columns).alias("row")).join(copies, id_col, "left_anti") \
-               .withColumn("place", F.when(F.col(id_col).isNotNull(), F.row_number().over(same_id))) \
-               .filter("place is null or place = 1").select("row.*")
+    rows, id_ = number_rows(docs), F.col("row")[id_col]
+    order = F.struct(id_.isNull().alias("nameless"), id_.alias("id"), "row_key")
+    groups = near_duplicates(rows.select(order.alias("key"), F.col("row")[text_col].alias("text")), "key")
+    return rows.join(groups.filter("key = component_id").select("key.row_key"), "row_key", "left_semi").select("row.*")
