@@ -67,15 +67,15 @@ def with_turnaround(df: DataFrame) -> DataFrame:
               .withColumn("shift", shift_of("received_ts")))
 
 
-def build_fact(results: DataFrame, specimens: DataFrame, analytes: DataFrame) -> DataFrame:
+def build_fact(results: DataFrame, specimens: DataFrame, analytes: DataFrame, result_extra=(), specimen_extra=()) -> DataFrame:
     """Distinct results joined to distinct specimens and tests on exact stored values.
 
     Columns: result_id, specimen_id, analyte_code, verified_ts, source_site,
     priority, collected_ts, received_ts, bench, sla_min, tat_us, tat_min, hit, shift.
-    Unmatched rows drop (inner joins).
+    Unmatched rows drop (inner joins).  The ``extra`` columns are carried along.
     """
-    joined = (distinct_results(results)
-              .join(distinct_specimens(specimens), "specimen_id")
+    joined = (distinct_results(results, [*RESULT_COLUMNS, *result_extra])
+              .join(distinct_specimens(specimens, [*SPECIMEN_COLUMNS, *specimen_extra]), "specimen_id")
               .join(analyte_lookup(analytes), "analyte_code"))
     return with_turnaround(joined)
 

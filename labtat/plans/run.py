@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
+import os
+import secrets
 
 from pyspark.ml import PipelineModel
 
-from labtat.operators import (enrich, intake, maintenance, models, percentiles, progress, qc, quality, repeats, scorecard, sla,
-                              trends, workload)
+from labtat.operators import (enrich, intake, maintenance, models, percentiles, pickups, progress, qc, quality, repeats, runs,
+                              scorecard, sla, trends, workload)
 from labtat.operators import fact as fact_ops
-from labtat.plans import jobs, orders, summaries
+from labtat.plans import jobs, orders, research, summaries
 from labtat.session import scratch_dir
 from labtat.sources.sinks import write_parquet
 from labtat.sources.tables import load_tables, read_table, table_row_counts
@@ -402,6 +404,22 @@ def order_reconciliation(spark: SparkSession, path: str) -> DataFrame:
                                        scratch_dir(spark, "order_reconciliation"))
 
 
+# Analyser runs
+
+def test_stage_times(spark: SparkSession, path: str) -> DataFrame:
+    return runs.test_stage_times(_fact(spark, path), read_table(spark, path, "test_orders"), read_table(spark, path, "test_runs"))
+
+
+def sla_bench_drilldown(spark: SparkSession, path: str) -> DataFrame:
+    return runs.sla_bench_drilldown(_fact(spark, path), read_table(spark, path, "test_runs"))
+
+
+def autoverify_whatif(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    fact = fact_ops.build_fact(t.results, t.specimens, t.analytes, result_extra=["abnormal_flag"])
+    return runs.autoverify_whatif(fact, read_table(spark, path, "test_runs"))
+
+
 # Scorecard
 
 def _cells(spark: SparkSession, path: str) -> DataFrame:
@@ -477,6 +495,17 @@ def sla_by_day_as_loaded(spark: SparkSession, path: str) -> DataFrame:
     return jobs.sla_by_day_as_loaded(load_tables(spark, path))
 
 
+def research_release(spark: SparkSession, path: str) -> DataFrame:
+    """Release under the secret in ``LAB_RELEASE_SECRET``; without one, under a secret that nobody can use again."""
+    secret = os.environ.get("LAB_RELEASE_SECRET") or secrets.token_hex(32)
+    return research.research_release(load_tables(spark, path), secret, scratch_dir(spark, "research_release"))
+
+
+def courier_stagger_plan(spark: SparkSession, path: str) -> DataFrame:
+    t = load_tables(spark, path)
+    return pickups.courier_stagger_plan(t.specimens, t.collection_sites)
+
+
 # Learned models
 
 # Results received before this instant train the turnaround models; later ones are scored.
