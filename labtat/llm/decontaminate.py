@@ -28,8 +28,8 @@ def _key(words: Column, at: Column, width: int) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: str = "text",
-                      window: int = WINDOW) -> DataFrame:
-    """Distinct windows: ``key``, ``key_words``, ``passage`` (words) and the ``items`` that hold it.
+                      window: int = WINDOW, key_words: int = KEY_WORDS) -> DataFrame:
+    """Distinct windows: ``key`` (a hash of the first ``key_words`` words), ``key_words``, ``passage`` (words) and the ``items`` that hold it.
 
     An item shorter than ``window`` words is one window; one without words has none.
     """
@@ -38,8 +38,8 @@ def benchmark_windows(benchmark: DataFrame, id_col: str = "item_id", text_col: s
         .select("item", F.explode(let(F.col("words"), lambda w: F.transform(
             F.sequence(F.lit(0), F.greatest(F.size(w) - window, F.lit(0))),
             lambda i: F.slice(w, i + 1, window)))).alias("passage"))
-    width = F.least(F.size("passage"), F.lit(KEY_WORDS))
-    keys = [F.when(width == k, _key(F.col("passage"), F.lit(0), k)) for k in range(1, KEY_WORDS + 1)]
+    width = F.least(F.size("passage"), F.lit(key_words))
+    keys = [F.when(width == k, _key(F.col("passage"), F.lit(0), k)) for k in range(1, key_words + 1)]
     return cut.groupBy("passage").agg(F.sort_array(F.collect_set("item")).alias("items")) \
               .select(F.coalesce(*keys).alias("key"), width.alias("key_words"), "passage", "items")
 
@@ -62,8 +62,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     together as one document of as many words as the longest; an empty benchmark hits nothing.
     """
     windows = benchmark_windows(benchmark, text_col=text_col, window=window)
-    widths = [r[0] for r in windows.select("key_words").distinct().collect()] or [KEY_WORDS]  # three at most
     small = windows.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
+    if not small:  # shuffled by whole windows, as a common opening would gather in one task
+        windows = benchmark_windows(benchmark, text_col=text_col, window=window, key_words=window)
+    widths = [r[0] for r in windows.select("key_words").distinct().collect()] or [KEY_WORDS]  # one per length of a key
     texts = docs.select(F.col(id_col).alias("id"), _words(text_col).alias("words"))
     places = lambda words: let(words, lambda w: F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(w) - 1, F.lit(0))),
@@ -78,11 +80,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     same = F.slice("words", F.col("at") + 1, F.size("passage")) == F.col("passage")
     if small:
         found = looked_up.join(F.broadcast(windows), (looked_up["key"] == windows["key"]) & same, "left")
-    else:  # a window set beyond the bound is shuffled, and so are the next words of each position
+    else:  # an inner join lets Spark filter positions before it moves them; texts without a hit are added after it
         ahead = looked_up.select("id", F.size("words").alias("size"), "at", "key",
                                  F.slice("words", F.col("at") + 1, window).alias("next"))
         same = F.slice("next", F.lit(1), F.size("passage")) == F.col("passage")
-        found = ahead.join(windows, (ahead["key"] == windows["key"]) & same, "left")
+        found = ahead.join(windows, (ahead["key"] == windows["key"]) & same) \
+            .select("id", "size", "at", "passage", "items") \
+            .unionByName(texts.select("id", F.size("words").alias("size"), F.lit(0).alias("at")), allowMissingColumns=True)
     size = F.size("words") if small else F.col("size")
     hit = F.col("passage").isNotNull()
     span = F.when(hit, F.struct(F.col("at").alias("start"), (F.col("at") + F.size("passage")).alias("end")))
