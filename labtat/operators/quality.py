@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from labtat.functions.rounding import pct
 from labtat.functions.time import US_PER_MINUTE, elapsed_us, utc_date
@@ -152,37 +151,29 @@ def _strip_lower(c: F.Column) -> F.Column:
 
 def code_variant_audit(tables: LabTables) -> DataFrame:
     """Coded values outside their allowed lists and the allowed value each matches
-    after ignoring case and surrounding white space (else null)."""
-    spark = tables.analytes.sparkSession
-    schema = T.StructType([T.StructField("allowed", T.StringType())])
-
-    def fixed(values) -> DataFrame:
-        return spark.createDataFrame([(v,) for v in values], schema)
-
-    sites = tables.collection_sites.select(F.col("site").alias("allowed")).where(F.col("allowed").isNotNull())
-    codes = tables.analytes.select(F.col("analyte_code").alias("allowed")).where(F.col("allowed").isNotNull())
-    checks = [
-        ("analytes", "bench", tables.analytes, fixed(BENCHES)),
-        ("qc_events", "bench", tables.qc_events, fixed(BENCHES)),
-        ("specimens", "priority", tables.specimens, fixed(PRIORITIES)),
-        ("results", "abnormal_flag", tables.results, fixed(ABNORMAL_FLAGS)),
-        ("qc_events", "severity", tables.qc_events, fixed(SEVERITIES)),
-        ("specimens", "source_site", tables.specimens, sites),
-        ("results", "analyte_code", tables.results, codes),
-        ("qc_events", "analyte_code", tables.qc_events, codes),
-    ]
-    frames = []
-    for table, column, df, allowed in checks:
-        allowed = allowed.distinct()
-        counts = (df.where(F.col(column).isNotNull())
-                  .groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows")))
-        outside = counts.join(allowed, counts["value"] == allowed["allowed"], "left_anti")
-        norm = allowed.select(_strip_lower(F.col("allowed")).alias("_norm"), "allowed")
-        matched = (outside.join(norm, _strip_lower(outside["value"]) == norm["_norm"], "left")
-                   .groupBy("value", "rows").agg(F.min("allowed").alias("maps_to")))
-        frames.append(matched.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                                     "value", "rows", "maps_to"))
-    return _union(frames).orderBy("table_name", "column_name", "value")
+    after ignoring case and surrounding white space (else null).
+
+    Each table is read once for all of its coded columns; the lists meet only the distinct values.
+    """
+    lists = {"bench": BENCHES, "priority": PRIORITIES, "abnormal_flag": ABNORMAL_FLAGS, "severity": SEVERITIES}
+    coded = {"analytes": ["bench"], "specimens": ["priority", "source_site"], "results": ["abnormal_flag", "analyte_code"],
+             "qc_events": ["bench", "severity", "analyte_code"]}
+    fixed = tables.analytes.sparkSession.createDataFrame(
+        [(column, value) for column, values in lists.items() for value in values], "column_name string, allowed string")
+    allowed = fixed.union(tables.collection_sites.select(F.lit("source_site"), "site")) \
+        .union(tables.analytes.select(F.lit("analyte_code"), "analyte_code")).where(F.col("allowed").isNotNull()).distinct()
+
+    def count_values(name: str, columns: list[str]) -> DataFrame:
+        pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns))
+        return (tables.as_dict()[name].select(F.inline(pairs)).where(F.col("value").isNotNull())
+                .groupBy(F.lit(name).alias("table_name"), "column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+
+    counts = _union([count_values(*item) for item in coded.items()])
+    outside = counts.join(allowed.withColumnRenamed("allowed", "value"), ["column_name", "value"], "left_anti")
+    return (outside.withColumn("_norm", _strip_lower(F.col("value")))
+            .join(allowed.withColumn("_norm", _strip_lower(F.col("allowed"))), ["column_name", "_norm"], "left")
+            .groupBy("table_name", "column_name", "value", "rows").agg(F.min("allowed").alias("maps_to"))
+            .orderBy("table_name", "column_name", "value"))
 
 
 def late_loads_audit(specimens: DataFrame, results: DataFrame, minutes: float = 60) -> DataFrame:

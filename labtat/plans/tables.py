@@ -10,6 +10,7 @@ from labtat.functions.time import utc_date
 from labtat.operators import fact as fact_ops
 from labtat.operators.joins import broadcast_if_small
 from labtat.operators.maintenance import assign_keys, merge_by_key
+from labtat.operators.receipts import with_receipt
 from labtat.sources.sinks import write_parquet
 from labtat.sources.versioned import read_current, write_next
 
@@ -37,30 +38,20 @@ def append_with_keys(spark: SparkSession, table_path: str, mapping_path: str, ne
     return mapping
 
 
-def receipt_lookup(specimens: DataFrame, analytes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The specimen receipt times and test targets an incremental run joins each batch to.
-
-    Compute (and ideally write) them once per run, not once per batch.
-    """
-    return (fact_ops.distinct_specimens(specimens, ["specimen_id", "received_ts"]),
-            fact_ops.analyte_lookup(analytes).select("analyte_code", "sla_min"))
-
-
 def update_daily_sla(spark: SparkSession, state_root: str, batch_results: DataFrame,
-                     receipts: DataFrame, targets: DataFrame, batch_label: str) -> None:
+                     receipts: str, targets: DataFrame, batch_label: str) -> None:
     """Fold one load batch of results into the stored daily SLA summary.
 
-    ``receipts`` is (specimen_id, received_ts) per distinct specimen and
-    ``targets`` (analyte_code, sla_min), as from ``receipt_lookup``.  The
-    batch's fact rows go to a ledger partitioned by receipt date and batch
+    ``receipts`` is a folder written by ``store_receipts``, of which a batch reads
+    only its own part, and ``targets`` the result of ``analyte_lookup``.  The batch's fact rows go to a ledger partitioned by receipt date and batch
     label, so rerunning a batch replaces its own files.  Then only the receipt
     dates the batch touches are re-summed from the ledger, counting each result
     once however often it was delivered, and rewritten in the summary (dynamic
     partition overwrite).  The summary keeps exact sums, not rounded values.
     """
     ledger_path, summary_path = f"{state_root}/ledger", f"{state_root}/summary"
-    rows = (batch_results.select(*fact_ops.RESULT_COLUMNS).distinct()
-            .join(receipts, "specimen_id").join(broadcast_if_small(targets), "analyte_code"))
+    rows = (with_receipt(batch_results.select(*fact_ops.RESULT_COLUMNS).distinct(), receipts)
+            .join(targets, "analyte_code"))
     fresh = (fact_ops.with_turnaround(rows)
              .select("result_id", utc_date("received_ts").alias("received_date"), "tat_us", "hit")
              .withColumn("load_batch", F.lit(batch_label)))

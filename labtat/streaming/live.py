@@ -12,9 +12,10 @@ and later ones are dropped.  A file may land days behind the others; a watermark
 would silently drop its rows, so the keys seen stay in the state store, which
 ``build_session`` keeps on disk (RocksDB) rather than in memory.
 
-Summaries are kept as streaming aggregates in complete mode and republished
-after each micro-batch with ``foreachBatch``; their state holds one row per
-group (shift, hour, window), bounded by the calendar, not by the row count.
+Summaries are republished after each micro-batch with ``foreachBatch``, from a
+streaming aggregate in complete mode or, where results need their specimen, from
+stored running totals.  Both hold one row per group (shift, hour, window),
+bounded by the calendar, not by the row count.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from labtat.functions.rounding import mean_minutes, pct, sum_us
+from labtat.functions.rounding import WIDE, mean_minutes, pct, sum_us
 from labtat.functions.time import US_PER_HOUR, hour_start, micros
 from labtat.operators import fact as fact_ops
 from labtat.operators.joins import broadcast_if_small
 from labtat.operators.qc import flag_near_fail
+from labtat.operators.receipts import with_receipt
 from labtat.sources.schemas import ABNORMAL_FLAGS, PRIORITIES, SCHEMAS
+from labtat.sources.sinks import write_parquet
 
 KEYS = {"results": "result_id", "specimens": "specimen_id"}
 
@@ -57,15 +60,17 @@ def _start(df: DataFrame, checkpoint: str, mode: str, trigger, sink=None, path:
     return writer.format("parquet").option("path", path).start()
 
 
-def _publish_hours(batch: DataFrame, hour: str, open_hours: int, path: str) -> None:
+def _publish_hours(batch: DataFrame, hour: str, open_hours: int, path: str, shown: str = "true") -> None:
     """Rewrite the hourly summary, marking the hours whose lateness allowance has passed.
 
     The clock is the newest load time seen (``_loaded`` per group), so a replayed
-    batch closes the same hours again.
+    batch closes the same hours again.  Groups that are not ``shown`` only move the clock.
     """
+    batch = batch.persist()
     clock = batch.agg(F.max(micros("_loaded"))).first()[0] or 0
     closed = micros(hour) + F.lit(open_hours * US_PER_HOUR) <= F.lit(clock)
-    batch.withColumn("closed", closed).drop("_loaded").write.mode("overwrite").parquet(path)
+    write_parquet(batch.where(shown).withColumn("closed", closed).drop("_loaded"), path)
+    batch.unpersist()
 
 
 def read_hours(spark: SparkSession, path: str, finished: bool = False) -> DataFrame:
@@ -130,27 +135,45 @@ def read_ingested(spark: SparkSession, target: str, table: str) -> DataFrame:
 
 # ------------------------------------------------------------- live facts
 
-def _stream_fact(results_stream: DataFrame, specimens: DataFrame, analytes: DataFrame) -> DataFrame:
-    """Deduplicated streamed results joined to the complete specimens and tests."""
-    rows = dedupe(results_stream, "results").select(*fact_ops.RESULT_COLUMNS)
-    joined = (rows.join(fact_ops.distinct_specimens(specimens), "specimen_id")
-              .join(fact_ops.analyte_lookup(analytes), "analyte_code"))
-    return fact_ops.with_turnaround(joined)
+def _batch_facts(batch: DataFrame, receipts: str, targets: DataFrame) -> DataFrame:
+    """New results with receipt time, test and turnaround; reads only the receipts that they name."""
+    return fact_ops.with_turnaround(with_receipt(batch, receipts).join(targets, "analyte_code"))
+
+
+def _add_up(sums: DataFrame, batch_id: int, keys: list[str], totals: str) -> DataFrame:
+    """Totals per ``keys`` of all micro-batches so far; the column ``_loaded`` keeps its latest time.
+
+    Every batch has a folder of its own and adds to the one before it, so a
+    replayed batch counts once.
+    """
+    if batch_id:
+        sums = sums.unionByName(sums.sparkSession.read.schema(sums.schema).parquet(f"{totals}/{batch_id - 1}"))
+    total = sums.groupBy(*keys).agg(*((F.max if c == "_loaded" else F.sum)(c).alias(c)
+                                      for c in sums.columns if c not in keys))
+    write_parquet(total, f"{totals}/{batch_id}")
+    return sums.sparkSession.read.schema(total.schema).parquet(f"{totals}/{batch_id}")
 
 
-def sla_by_shift(results_stream: DataFrame, specimens: DataFrame, analytes: DataFrame, out: str,
+def sla_by_shift(results_stream: DataFrame, receipts: str, analytes: DataFrame, out: str,
                  checkpoint: str, trigger=None) -> StreamingQuery:
-    """Keep the per-shift SLA triple current; exact sums live in the state store."""
-    fact = _stream_fact(results_stream, specimens, analytes)
-    agg = fact.groupBy("shift").agg(sum_us(F.col("tat_us")).alias("_sum_us"),
-                                     F.count(F.lit(1)).alias("_n"),
-                                     F.count_if(F.col("hit")).alias("_hits"))
+    """Keep the per-shift SLA triple current from exact running sums.
+
+    ``receipts`` is a folder written by ``store_receipts``; it is looked up anew
+    for each micro-batch, so specimens stored meanwhile are found.
+    """
+    rows = dedupe(results_stream, "results").select(*fact_ops.RESULT_COLUMNS)
+    targets = fact_ops.analyte_lookup(analytes)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("shift", mean_minutes(F.col("_sum_us"), F.col("_n")).alias("avg_tat_min"),
-                      pct(F.col("_hits"), F.col("_n")).alias("sla_hit_pct"), F.col("_n").alias("n"))
-         .write.mode("overwrite").parquet(out))
-    return _start(agg, checkpoint, "complete", trigger, sink=sink)
+        batch.persist()
+        sums = _batch_facts(batch, receipts, targets).groupBy("shift").agg(
+            sum_us(F.col("tat_us")).cast(WIDE).alias("_sum_us"), F.count(F.lit(1)).alias("_n"),
+            F.count_if(F.col("hit")).alias("_hits"))
+        total = _add_up(sums, batch_id, ["shift"], f"{checkpoint}/totals")
+        batch.unpersist()
+        write_parquet(total.select("shift", mean_minutes(F.col("_sum_us"), F.col("_n")).alias("avg_tat_min"),
+                                   pct(F.col("_hits"), F.col("_n")).alias("sla_hit_pct"), F.col("_n").alias("n")), out)
+    return _start(rows, f"{checkpoint}/stream", "append", trigger, sink=sink)
 
 
 def order_sla_by_shift(results_stream: DataFrame, specimens: DataFrame, analytes: DataFrame, out: str,
@@ -160,7 +183,9 @@ def order_sla_by_shift(results_stream: DataFrame, specimens: DataFrame, analytes
     Per-specimen state: each specimen is remembered once as an order and once
     more if any of its results missed, so a late result can flip it.
     """
-    fact = _stream_fact(results_stream, specimens, analytes)
+    rows = dedupe(results_stream, "results").select(*fact_ops.RESULT_COLUMNS)
+    fact = fact_ops.with_turnaround(rows.join(fact_ops.distinct_specimens(specimens), "specimen_id")
+                                    .join(fact_ops.analyte_lookup(analytes), "analyte_code"))
     events = (fact.select("specimen_id", "shift", F.lit("order").alias("kind"))
               .unionByName(fact.where(~F.col("hit")).select("specimen_id", "shift", F.lit("miss").alias("kind")))
               .dropDuplicates(["kind", "specimen_id"]))
@@ -174,34 +199,54 @@ def order_sla_by_shift(results_stream: DataFrame, specimens: DataFrame, analytes
     return _start(agg, checkpoint, "complete", trigger, sink=sink)
 
 
-def qc_near_fail_alerts(results_stream: DataFrame, specimens: DataFrame, analytes: DataFrame,
+def qc_near_fail_alerts(results_stream: DataFrame, receipts: str, analytes: DataFrame,
                         qc_events: DataFrame, out: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Append each streamed result verified within an hour after a bench failure, once."""
-    fact = _stream_fact(results_stream, specimens, analytes)
-    alerts = flag_near_fail(fact.select("result_id", "bench", "verified_ts"), qc_events) \
-        .where(F.col("near_fail")).select("result_id", "bench", "verified_ts")
-    return _start(alerts, checkpoint, "append", trigger, path=out)
+    """Append each streamed result verified within an hour after a bench failure, once.
+
+    ``receipts`` is a folder written by ``store_receipts``.  Each micro-batch has
+    its own ``batch_id`` partition in ``out``, which a replay replaces.
+    """
+    rows = dedupe(results_stream, "results").select(*fact_ops.RESULT_COLUMNS)
+    targets = fact_ops.analyte_lookup(analytes)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        alerts = flag_near_fail(_batch_facts(batch, receipts, targets), qc_events).where("near_fail") \
+            .select("result_id", "bench", "verified_ts", F.lit(batch_id).alias("batch_id"))
+        write_parquet(alerts, out, partition_by=["batch_id"], dynamic=True)
+        batch.unpersist()
+    return _start(rows, checkpoint, "append", trigger, sink=sink)
 
 
-def hourly_sla(results_stream: DataFrame, specimens: DataFrame, analytes: DataFrame, out: str,
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts of :func:`qc_near_fail_alerts`; none before the first."""
+    return spark.read.schema("result_id long, bench string, verified_ts timestamp, batch_id int").parquet(out) \
+        .drop("batch_id")
+
+
+def hourly_sla(results_stream: DataFrame, receipts: str, analytes: DataFrame, out: str,
                checkpoint: str, lateness_hours: int = 2, trigger=None) -> StreamingQuery:
     """Per (verification hour, test): hit percentage over results loaded before the
-    hour's end plus ``lateness_hours``; later rows are left out by rule."""
-    rows = results_stream.withColumn("window_start", hour_start("verified_ts"))
-    counted = rows.where(micros("loaded_ts") < micros("window_start") + F.lit((1 + lateness_hours) * US_PER_HOUR))
-    joined = (dedupe(counted, "results").select(*fact_ops.RESULT_COLUMNS, "window_start", "loaded_ts")
-              .join(fact_ops.distinct_specimens(specimens), "specimen_id")
-              .join(fact_ops.analyte_lookup(analytes), "analyte_code"))
-    fact = fact_ops.with_turnaround(joined)
-    agg = fact.groupBy("window_start", "analyte_code").agg(F.count(F.lit(1)).alias("n"),
-                                                           F.count_if(F.col("hit")).alias("_hits"),
-                                                           F.max("loaded_ts").alias("_loaded"))
+    hour's end plus ``lateness_hours``; later rows are left out by rule.
+
+    Every row moves the clock that closes hours, also one that came too late or
+    has no specimen.  ``receipts`` is a folder written by ``store_receipts``.
+    """
+    rows = dedupe(results_stream, "results").select(*fact_ops.RESULT_COLUMNS, "loaded_ts") \
+        .withColumn("window_start", hour_start("verified_ts"))
+    in_time = micros("loaded_ts") < micros("window_start") + F.lit((1 + lateness_hours) * US_PER_HOUR)
+    targets, keys = fact_ops.analyte_lookup(analytes), ["window_start", "analyte_code"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        hours = batch.select("window_start", "analyte_code", "n", pct(F.col("_hits"), F.col("n")).alias("sla_hit_pct"),
-                             "_loaded")
-        _publish_hours(hours, "window_start", 1 + lateness_hours, out)
-    return _start(agg, checkpoint, "complete", trigger, sink=sink)
+        batch.persist()
+        sums = _batch_facts(batch.where(in_time), receipts, targets).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("hit")).alias("_hits"))
+        clock = batch.groupBy(*keys).agg(F.max("loaded_ts").alias("_loaded"))
+        total = _add_up(clock.join(sums, keys, "left"), batch_id, keys, f"{checkpoint}/totals")
+        batch.unpersist()
+        hours = total.select(*keys, "n", pct(F.col("_hits"), F.col("n")).alias("sla_hit_pct"), "_loaded")
+        _publish_hours(hours, "window_start", 1 + lateness_hours, out, shown="n > 0")
+    return _start(rows, f"{checkpoint}/stream", "append", trigger, sink=sink)
 
 
 def hourly_intake_late(specimens_stream: DataFrame, out: str, late_out: str, checkpoint: str,

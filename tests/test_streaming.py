@@ -1,7 +1,9 @@
 """Files that land far behind the others reach the streams' results like any other."""
 
 import datetime as dt
+import re
 
+from labtat.operators import receipts
 from labtat.sources.schemas import RESULTS
 from labtat.streaming import live
 
@@ -34,3 +36,40 @@ def test_open_hours_are_held_back(spark, tmp_path):
     live.await_all(live.hourly_intake_late(stream, f"{tmp_path}/hours", f"{tmp_path}/late", f"{tmp_path}/checkpoint"))
     assert live.read_hours(spark, f"{tmp_path}/hours").count() == 2
     assert live.read_hours(spark, f"{tmp_path}/hours", finished=True).count() == 3
+
+
+def store(spark, rows, path) -> str:
+    """Receipts of made-up specimens, given as (id, hour of receipt)."""
+    specimens = spark.createDataFrame([(i, "p", t, t, t, "A", "STAT", t) for i, t in (
+        (i, START + dt.timedelta(hours=h)) for i, h in rows)], live.SCHEMAS["specimens"])
+    receipts.store_receipts(specimens, path)
+    return path
+
+
+def test_batch_reads_only_its_receipts(spark, tmp_path):
+    far = 5 << receipts.RANGE_BITS
+    path = store(spark, [(1, 0), (far, 3), (far, 3), (far + 1, 4)], f"{tmp_path}/receipts")
+    batch = spark.createDataFrame([(far,), (far + 2,)], "specimen_id long")
+    found = receipts.with_receipt(batch, path)
+    assert [r["specimen_id"] for r in found.collect()] == [far]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*id_range#\d+L = 5\)", plan)
+    assert receipts.with_receipt(batch.limit(0), path).count() == 0
+    store(spark, [(1, 7)], path)  # one range is replaced, the other stays
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_any_row_closes_hours(spark, tmp_path):
+    """The clock also follows results that have no specimen; batches add up across restarts."""
+    path = store(spark, [(1, 0), (2, 0)], f"{tmp_path}/receipts")
+    analytes = spark.createDataFrame([("CMP", "chem", 60)], "analyte_code string, bench string, tat_target_minutes int")
+    for rows in [[(1, 1, 0.5)], [(2, 2, 0.9), (1, 1, 0.5)], [(3, 99, 8)]]:  # result, specimen, hour of verification
+        made = [(r, s, "CMP", None, None, "N", t, t) for r, s, t in (
+            (r, s, START + dt.timedelta(hours=h)) for r, s, h in rows)]
+        spark.createDataFrame(made, RESULTS).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+        stream = live.extract_stream(spark, f"{tmp_path}/landing", "results", files_per_batch=1)
+        live.await_all(live.hourly_sla(stream, path, analytes, f"{tmp_path}/hours", f"{tmp_path}/checkpoint"))
+        closed = live.read_hours(spark, f"{tmp_path}/hours").collect()
+        assert len(closed) == (rows[0][0] == 3)
+    assert (closed[0]["n"], closed[0]["sla_hit_pct"]) == (2, 100.0)
+    assert live.read_hours(spark, f"{tmp_path}/hours", finished=True).count() == 1
