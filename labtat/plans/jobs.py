@@ -19,8 +19,7 @@ from labtat.functions.time import utc_date
 from labtat.operators import fact as fact_ops
 from labtat.operators import intake, maintenance, percentiles, qc, quality, scorecard, sla
 from labtat.operators.joins import broadcast_if_small
-from labtat.session import checkpoint_root
-from labtat.sources.schemas import ABNORMAL_FLAGS, BENCHES, PRIORITIES, SEVERITIES, required_columns
+from labtat.session import checkpoint_root, scratch_folder
 from labtat.sources.sinks import export_csv, write_parquet
 from labtat.sources.tables import LabTables
 from labtat.sources.views import register_views, sql_file_query
@@ -43,14 +42,6 @@ def _broken(rules) -> F.Column:
     return F.filter(F.array(*named), lambda x: x.isNotNull())
 
 
-def _not_in(col: str, allowed) -> F.Column:
-    return F.col(col).isNotNull() & ~F.col(col).isin(*allowed)
-
-
-def _any_null(table: str) -> F.Column:
-    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required_columns(table)])
-
-
 def lab_ingest(tables: LabTables, out_dir: str) -> DataFrame:
     """Collapse repeated rows, validate, write clean tables and a quarantine table.
 
@@ -60,22 +51,12 @@ def lab_ingest(tables: LabTables, out_dir: str) -> DataFrame:
     Output: per table, rows read, kept and quarantined.
     """
     spark = tables.analytes.sparkSession
-    rules = {
-        "analytes": [("not_null", _any_null("analytes")), ("bench_allowed", _not_in("bench", BENCHES)),
-                     ("target_positive", F.col("tat_target_minutes") <= 0)],
-        "collection_sites": [],
-        "specimens": [("not_null", _any_null("specimens")), ("priority_allowed", _not_in("priority", PRIORITIES)),
-                      ("received_after_collected", F.col("received_ts") < F.col("collected_ts")),
-                      ("reported_after_received", F.col("reported_ts") < F.col("received_ts"))],
-        "results": [("not_null", _any_null("results")), ("flag_allowed", _not_in("abnormal_flag", ABNORMAL_FLAGS))],
-        "qc_events": [("not_null", _any_null("qc_events")), ("bench_allowed", _not_in("bench", BENCHES)),
-                      ("severity_allowed", _not_in("severity", SEVERITIES))],
-    }
+    rules = quality.row_rules()
     checked = {}
     for name, df in tables.as_dict().items():
         # Partitioned as the reference check below needs it.
         rows = (df.repartition("specimen_id") if "specimen_id" in df.columns else df).distinct()
-        checked[name] = rows.withColumn("broken_rules", _broken(rules[name]) if rules[name]
+        checked[name] = rows.withColumn("broken_rules", _broken(rules[name]) if name in rules
                                         else F.array().cast("array<string>"))
 
     good_specs = checked["specimens"].where(F.size("broken_rules") == 0).select("specimen_id").distinct()
@@ -100,20 +81,22 @@ def lab_ingest(tables: LabTables, out_dir: str) -> DataFrame:
     )).select(*tables.qc_events.columns, "broken_rules")
     checked["results"], checked["qc_events"] = res, qcs
 
-    summary = []
-    for name, df in checked.items():
-        staged = f"{out_dir}/_staged/{name}"
-        # Materialise once, then split: the checks run a single time per table.
-        write_parquet(df, staged)
-        done = spark.read.parquet(staged)
-        write_parquet(done.where(F.size("broken_rules") == 0).drop("broken_rules"), f"{out_dir}/clean/{name}")
-        write_parquet(done.where(F.size("broken_rules") > 0), f"{out_dir}/quarantine/{name}")
-        summary.append(
-            done.agg(F.count_if(F.size("broken_rules") == 0).alias("rows_kept"),
-                     F.count_if(F.size("broken_rules") > 0).alias("rows_quarantined"))
-            .join(tables.as_dict()[name].agg(F.count(F.lit(1)).alias("rows_read")), how="inner", on=F.lit(True))
-            .select(F.lit(name).alias("table_name"), "rows_read", "rows_kept", "rows_quarantined"))
-    return _union(summary)
+    with scratch_folder(spark, "ingest") as folder:
+        for name, df in checked.items():
+            # Materialise once, then split: the checks run a single time per table.
+            write_parquet(df, f"{folder}/{name}")
+            done = spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+            write_parquet(done.where(F.size("broken_rules") == 0).drop("broken_rules"), f"{out_dir}/clean/{name}")
+            write_parquet(done.where(F.size("broken_rules") > 0), f"{out_dir}/quarantine/{name}")
+
+    def rows(df: DataFrame, column: str) -> DataFrame:
+        return df.agg(F.count(F.lit(1)).alias(column))
+
+    return _union([
+        _one_row([rows(df, "rows_read"), rows(spark.read.parquet(f"{out_dir}/clean/{name}"), "rows_kept"),
+                  rows(spark.read.parquet(f"{out_dir}/quarantine/{name}"), "rows_quarantined")])
+        .select(F.lit(name).alias("table_name"), "rows_read", "rows_kept", "rows_quarantined")
+        for name, df in tables.as_dict().items()])
 
 
 # ---------------------------------------------------------------- reports

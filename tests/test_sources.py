@@ -1,8 +1,10 @@
 """Readers and sinks: declared schemas, key-range slicing, versioned tables."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from labtat.session import scratch_folder
 from labtat.sources import database, versioned
 from labtat.sources.schemas import RESULTS
 from labtat.sources.tables import SchemaMismatch, load_tables, read_table
@@ -56,3 +58,11 @@ def test_versioned_table_reads_latest_complete_version(spark, tmp_path):
     versioned.write_next(spark.range(5), root)
     assert versioned.versions(spark, root) == [0, 1]
     assert versioned.read_current(spark, root).count() == 5
+
+
+def test_scratch_folder_goes_after_use(spark):
+    with scratch_folder(spark, "kept-briefly") as folder:
+        spark.range(3).write.parquet(f"{folder}/numbers")
+        assert spark.read.parquet(f"{folder}/numbers").count() == 3
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(f"{folder}/numbers")
