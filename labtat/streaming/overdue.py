@@ -1,68 +1,32 @@
 """Live alerts for specimens that still have no result when the longest turnaround target has passed.
 
-Each specimen has a timer in the state store, so an alert needs no further row of
-that specimen.  The clock is the load time that both feeds have reached: if one
-of them stands still, nothing is called overdue for want of its rows.
+The state store keeps, per specimen, its own row and its first result, whichever
+comes first.  Specimens still waiting are stored beside the checkpoint after each
+micro-batch, so an alert needs no further row of that specimen.  The clock is the
+load time that both feeds have reached: if one of them stands still, nothing is
+called overdue for want of its rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from labtat.functions.time import US_PER_MINUTE, micros
+from labtat.session import state_on_disk
 from labtat.sources.schemas import SCHEMAS
+from labtat.sources.sinks import write_parquet
 
 ALERT = "specimen_id long, source_site string, priority string, received_ts timestamp, overdue_ts timestamp"
-STATE = "source_site string, priority string, received long, answered long, judged boolean"
-EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-
-
-def _instant(us: int) -> dt.datetime:
-    return EPOCH + dt.timedelta(microseconds=us)
-
-
-class _Deadlines(StatefulProcessor):
-    """Waits for each specimen's first result until ``longest`` microseconds after receipt."""
-
-    def __init__(self, longest: int):
-        self.longest = longest
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.specimen = handle.getValueState("specimen", STATE)
-
-    def handleInputRows(self, key, rows, timerValues):
-        if key[0] is None:  # heartbeats only move the clock
-            return iter(())
-        site, priority, received, answered, judged = self.specimen.get() if self.specimen.exists() else (None, None, None, None, False)
-        new = False
-        for row in rows:
-            if row.received is None:
-                loaded = row.loaded
-                answered = loaded if answered is None else min(answered, loaded)
-            elif received is None:
-                site, priority, received, new = row.source_site, row.priority, row.received, True
-        if new:  # a deadline already behind the clock comes up within this batch
-            self.handle.registerTimer(-(-(received + self.longest) // 1000))
-        if not judged:
-            self.specimen.update((site, priority, received, answered, judged))
-        return iter(())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        site, priority, received, answered, judged = self.specimen.get()
-        deadline = received + self.longest
-        self.specimen.update((None, None, received, None, True))  # later deliveries find it judged
-        if judged or (answered is not None and answered <= deadline):
-            return iter(())
-        return iter([Row(specimen_id=key[0], source_site=site, priority=priority, received_ts=_instant(received),
-                         overdue_ts=_instant(deadline))])
-
-    def close(self) -> None:
-        pass
+
+
+def _per_specimen(rows: DataFrame) -> DataFrame:
+    """One row per specimen: its own row, its first result and how far both feeds had come with it."""
+    return rows.groupBy("specimen_id").agg(F.max("specimen").alias("specimen"), F.max("came").alias("came"),
+                                           F.min("answered").alias("answered"), F.max("done").alias("done"))
 
 
 def overdue_specimens(specimens: DataFrame, results: DataFrame, analytes: DataFrame, out: str, checkpoint: str,
@@ -70,18 +34,46 @@ def overdue_specimens(specimens: DataFrame, results: DataFrame, analytes: DataFr
     """Append one alert per specimen without a result loaded by its deadline, once the deadline has passed.
 
     ``specimens`` and ``results`` are streams in load order; rows may lag behind
-    their own feed by up to ``allowance``, and alerts wait that much longer.
+    their own feed by up to ``allowance``, and alerts wait that much longer.  Each
+    micro-batch has its own ``batch_id`` partition in ``out``, which a replay replaces.
     """
     longest = (analytes.agg(F.max("tat_target_minutes")).first()[0] or 0) * US_PER_MINUTE
-    none = lambda kind: F.lit(None).cast(kind)
-    came = specimens.withWatermark("loaded_ts", allowance).select(
-        "specimen_id", "loaded_ts", "source_site", "priority", micros("received_ts").alias("received"))
-    done = results.withWatermark("loaded_ts", allowance).select(
-        "specimen_id", "loaded_ts", none("string").alias("source_site"), none("string").alias("priority"), none("long").alias("received"))
-    alerts = (came.unionByName(done).withColumn("loaded", micros("loaded_ts")).groupBy("specimen_id")
-              .transformWithState(_Deadlines(longest), ALERT, "append", "EventTime"))
-    return (alerts.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).format("parquet").option("path", out).start())
+    deadline = F.timestamp_micros(micros("received_ts") + F.lit(longest))
+    came = specimens.select("specimen_id", F.struct(deadline.alias("overdue_ts"), "received_ts", "source_site", "priority").alias("specimen"),
+                            F.col("loaded_ts").alias("came"))
+    done = results.select("specimen_id", F.col("loaded_ts").alias("answered"), F.col("loaded_ts").alias("done"))
+    known = _per_specimen(came.unionByName(done, allowMissingColumns=True))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark, waiting = batch.sparkSession, f"{checkpoint}/waiting"
+        if batch_id:
+            batch = _per_specimen(batch.unionByName(spark.read.schema(batch.schema).parquet(f"{waiting}/{batch_id - 1}")))
+        batch = batch.persist()
+        feeds = batch.agg(*(F.max(micros(c)) for c in ("came", "done"))).first()
+        clock = None if None in feeds else min(feeds)
+        late = F.coalesce(micros(F.col("specimen.overdue_ts") + F.expr(f"INTERVAL '{allowance}'")) <= F.lit(clock), F.lit(False))
+        unanswered = batch.where("specimen_id is not null and specimen is not null") \
+            .where("answered is null or answered > specimen.overdue_ts")
+        # A row without a specimen keeps how far the feeds had come.
+        reached = spark.range(1).select(*(F.timestamp_micros(F.lit(us).cast("long")).alias(c) for c, us in zip(("came", "done"), feeds)))
+        write_parquet(unanswered.where(~late).unionByName(reached, allowMissingColumns=True), f"{waiting}/{batch_id}")
+        alerts = unanswered.where(late).select("specimen_id", "specimen.source_site", "specimen.priority", "specimen.received_ts",
+                                               "specimen.overdue_ts", F.lit(batch_id).alias("batch_id"))
+        if batch_id:  # a later delivery of an overdue specimen raises no second alert
+            raised = spark.read.schema(f"{ALERT}, batch_id int").parquet(out).where(F.col("batch_id") < batch_id)
+            alerts = alerts.join(raised, "specimen_id", "left_anti")
+        write_parquet(alerts, out, partition_by=["batch_id"], dynamic=True)
+        batch.unpersist()
+
+    writer = (known.writeStream.outputMode("update").option("checkpointLocation", f"{checkpoint}/stream")
+              .trigger(**(trigger or {"availableNow": True})).foreachBatch(sink))
+    with state_on_disk(known.sparkSession):
+        return writer.start()
+
+
+def read_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts of :func:`overdue_specimens`."""
+    return spark.read.schema(f"{ALERT}, batch_id int").parquet(out).drop("batch_id")
 
 
 def heartbeat(spark: SparkSession, folder: str, table: str, at: dt.datetime) -> None:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from labtat.session import STATE_STORE
 from labtat.sources.schemas import RESULTS, SPECIMENS
 from labtat.streaming import live, overdue
 
@@ -43,3 +44,20 @@ def test_alerts_come_once_and_in_time(spark, tmp_path):
         alerts = spark.read.schema(overdue.ALERT).parquet(f"{tmp_path}/out").orderBy("specimen_id").collect()
         assert [r["specimen_id"] for r in alerts] == want
     assert [(r["overdue_ts"] - r["received_ts"]).total_seconds() for r in alerts] == [3600] * 4
+
+
+def test_needs_no_session_setting(spark, tmp_path):
+    """Alerts also come in a session with Spark's own state store, whose setting is left as it was."""
+    key, own = STATE_STORE[0], "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    before = spark.conf.get(key)
+    spark.conf.set(key, own)
+    try:
+        for table, schema, rows in (("specimens", SPECIMENS, [specimen(1, 0, 1), specimen(2, 0, 500)]), ("results", RESULTS, [result(2, 500)])):
+            spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{table}")
+        analytes = spark.createDataFrame([("A", "chem", 30)], "analyte_code string, bench string, tat_target_minutes int")
+        streams = [live.extract_stream(spark, f"{tmp_path}/{t}", t) for t in ("specimens", "results")]
+        live.await_all(overdue.overdue_specimens(*streams, analytes, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+        assert spark.conf.get(key) == own
+    finally:
+        spark.conf.set(key, before)
+    assert sorted(r["specimen_id"] for r in overdue.read_alerts(spark, f"{tmp_path}/out").collect()) == [1, 2]
