@@ -186,9 +186,8 @@ def order_sla_by_shift(results_stream: DataFrame, specimens: DataFrame, analytes
     rows = dedupe(results_stream, "results").select(*fact_ops.RESULT_COLUMNS)
     fact = fact_ops.with_turnaround(rows.join(fact_ops.distinct_specimens(specimens), "specimen_id")
                                     .join(fact_ops.analyte_lookup(analytes), "analyte_code"))
-    events = (fact.select("specimen_id", "shift", F.lit("order").alias("kind"))
-              .unionByName(fact.where(~F.col("hit")).select("specimen_id", "shift", F.lit("miss").alias("kind")))
-              .dropDuplicates(["kind", "specimen_id"]))
+    kinds = F.when(F.col("hit"), F.array(F.lit("order"))).otherwise(F.array(F.lit("order"), F.lit("miss")))
+    events = fact.select("specimen_id", "shift", F.explode(kinds).alias("kind")).dropDuplicates(["kind", "specimen_id"])
     agg = events.groupBy("shift").agg(F.count_if(F.col("kind") == "order").alias("orders"),
                                       F.count_if(F.col("kind") == "miss").alias("_missed"))
 
