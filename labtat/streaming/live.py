@@ -240,6 +240,9 @@ def hourly_sla(results_stream: DataFrame, receipts: str, analytes: DataFrame, ou
         batch.persist()
         sums = _batch_facts(batch.where(in_time), receipts, targets).groupBy(*keys).agg(
             F.count(F.lit(1)).alias("n"), F.count_if(F.col("hit")).alias("_hits"))
+        # Stored first: a plan that reads the batch twice would run the deduplication again.
+        write_parquet(sums, f"{checkpoint}/sums/{batch_id}")
+        sums = batch.sparkSession.read.schema(sums.schema).parquet(f"{checkpoint}/sums/{batch_id}")
         clock = batch.groupBy(*keys).agg(F.max("loaded_ts").alias("_loaded"))
         total = _add_up(clock.join(sums, keys, "left"), batch_id, keys, f"{checkpoint}/totals")
         batch.unpersist()
