@@ -10,7 +10,7 @@ running).
 Repeated deliveries of a row are identical, so the first copy of each key counts
 and later ones are dropped.  A file may land days behind the others; a watermark
 would silently drop its rows, so the keys seen stay in the state store, which
-``build_session`` keeps on disk (RocksDB) rather than in memory.
+every stream keeps on disk (RocksDB) rather than in memory.
 
 Summaries are republished after each micro-batch with ``foreachBatch``, from a
 streaming aggregate in complete mode or, where results need their specimen, from
@@ -30,6 +30,7 @@ from labtat.operators import fact as fact_ops
 from labtat.operators.joins import broadcast_if_small
 from labtat.operators.qc import flag_near_fail
 from labtat.operators.receipts import with_receipt
+from labtat.session import state_on_disk
 from labtat.sources.schemas import ABNORMAL_FLAGS, PRIORITIES, SCHEMAS
 from labtat.sources.sinks import write_parquet
 
@@ -55,9 +56,9 @@ def _start(df: DataFrame, checkpoint: str, mode: str, trigger, sink=None, path:
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    if sink is not None:
-        return writer.foreachBatch(sink).start()
-    return writer.format("parquet").option("path", path).start()
+    writer = writer.foreachBatch(sink) if sink is not None else writer.format("parquet").option("path", path)
+    with state_on_disk(df.sparkSession):
+        return writer.start()
 
 
 def _publish_hours(batch: DataFrame, hour: str, open_hours: int, path: str, shown: str = "true") -> None:
