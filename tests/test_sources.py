@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from labtat.session import scratch_folder
+from labtat.session import TASK_SHARE, scratch_folder
 from labtat.sources import database, versioned
 from labtat.sources.schemas import RESULTS
 from labtat.sources.tables import SchemaMismatch, load_tables, read_table
@@ -66,3 +66,18 @@ def test_scratch_folder_goes_after_use(spark):
         assert spark.read.parquet(f"{folder}/numbers").count() == 3
     with pytest.raises(AnalysisException):
         spark.read.parquet(f"{folder}/numbers")
+
+
+def test_larger_tables_make_more_tasks(spark, odd):
+    """A task's share of shuffled data is bounded, unless the session was given a size of its own."""
+    key, wanted = TASK_SHARE
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        load_tables(spark, odd)
+        assert spark.conf.get(key) in (wanted, "16777216b")
+        spark.conf.set(key, "5m")
+        load_tables(spark, odd)
+        assert spark.conf.get(key) in ("5m", "5242880b")
+    finally:
+        spark.conf.set(key, before) if before else spark.conf.unset(key)
