@@ -73,3 +73,17 @@ def test_any_row_closes_hours(spark, tmp_path):
         assert len(closed) == (rows[0][0] == 3)
     assert (closed[0]["n"], closed[0]["sla_hit_pct"]) == (2, 100.0)
     assert live.read_hours(spark, f"{tmp_path}/hours", finished=True).count() == 1
+
+
+def test_state_partitions_follow_the_cores(spark, tmp_path):
+    """Every micro-batch opens each partition of the state, so a session with many does not pass them on."""
+    key, most = "spark.sql.shuffle.partitions", 2 * spark.sparkContext.defaultParallelism
+    before = spark.conf.get(key)
+    spark.createDataFrame([(1, "p", START, START, START, "A", "STAT", START)], live.SCHEMAS["specimens"]).write.parquet(f"{tmp_path}/landing")
+    spark.conf.set(key, 3 * most)
+    try:
+        live.await_all(live.rolling_intake(live.extract_stream(spark, f"{tmp_path}/landing", "specimens"), f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+        assert spark.conf.get(key) == str(3 * most)
+    finally:
+        spark.conf.set(key, before)
+    assert len([p for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()]) == most
