@@ -87,3 +87,13 @@ def test_state_partitions_follow_the_cores(spark, tmp_path):
     finally:
         spark.conf.set(key, before)
     assert len([p for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()]) == most
+
+
+def test_restart_replays_no_earlier_batches(spark, tmp_path):
+    """Each batch leaves state that a restarted stream opens as it is, without logs of changes to go through."""
+    for number in range(2):
+        row = (number, "p", START, START, START, "A", "STAT", START)
+        spark.createDataFrame([row], live.SCHEMAS["specimens"]).write.mode("append").parquet(f"{tmp_path}/landing")
+        live.await_all(live.rolling_intake(live.extract_stream(spark, f"{tmp_path}/landing", "specimens"), f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    stored = [p.suffix for p in (tmp_path / "checkpoint/state").rglob("*") if p.is_file()]
+    assert ".zip" in stored and ".changelog" not in stored
