@@ -7,10 +7,16 @@ folders that its own ids name, late results included, and no others.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labtat.functions.time import unix_day
 from labtat.operators.fact import distinct_specimens
+from labtat.operators.joins import broadcast_if_small
+from labtat.session import scratch_folder
 from labtat.sources.sinks import write_parquet
 
 RANGE_BITS = 24  # a folder holds the specimens that agree in all but the last 24 bits of their id
@@ -30,3 +36,27 @@ def with_receipt(results: DataFrame, path: str) -> DataFrame:
     ranges = results.select(F.shiftright("specimen_id", RANGE_BITS)).distinct().collect()
     receipts = spark.read.schema(SCHEMA).parquet(path).where(F.col("id_range").isin([r[0] for r in ranges]))
     return results.join(receipts.drop("id_range"), "specimen_id")
+
+
+def receipts_around(results: DataFrame, path: str) -> DataFrame:
+    """The stored receipts of the days on which ``results`` were verified and of the days before."""
+    days = [r[0] for r in results.select(unix_day("verified_ts")).distinct().collect() if r[0] is not None]
+    return (results.sparkSession.read.schema(SCHEMA).parquet(path).drop("id_range")
+            .where(unix_day("received_ts").isin(sorted({*days, *(d - 1 for d in days)}))))
+
+
+@contextmanager
+def received(results: DataFrame, path: str) -> Iterator[DataFrame]:
+    """The rows of :func:`with_receipt`, to be used within the block, for results of a few days.
+
+    A range of ids may span months, but most results are verified on the day of
+    receipt or the next.  They are looked up among the specimens of those days, so
+    no others are shuffled; only results left over are looked up among all.
+    """
+    with scratch_folder(results.sparkSession, "receipts") as folder:
+        # Merged, as a broadcast for every batch would add up in Spark's driver.
+        looked_up = results.join(receipts_around(results, path).hint("merge"), "specimen_id", "left")
+        write_parquet(looked_up, folder)
+        rows = results.sparkSession.read.schema(looked_up.schema).parquet(folder)
+        left_over = broadcast_if_small(rows.where("received_ts is null").drop("received_ts"))
+        yield rows.where("received_ts is not null").unionByName(with_receipt(left_over, path))

@@ -10,7 +10,7 @@ from labtat.functions.time import utc_date
 from labtat.operators import fact as fact_ops
 from labtat.operators.joins import broadcast_if_small
 from labtat.operators.maintenance import assign_keys, merge_by_key
-from labtat.operators.receipts import with_receipt
+from labtat.operators.receipts import received
 from labtat.sources.sinks import write_parquet
 from labtat.sources.versioned import read_current, write_next
 
@@ -42,20 +42,20 @@ def update_daily_sla(spark: SparkSession, state_root: str, batch_results: DataFr
                      receipts: str, targets: DataFrame, batch_label: str) -> None:
     """Fold one load batch of results into the stored daily SLA summary.
 
-    ``receipts`` is a folder written by ``store_receipts``, of which a batch reads
-    only its own part, and ``targets`` the result of ``analyte_lookup``.  The batch's fact rows go to a ledger partitioned by receipt date and batch
-    label, so rerunning a batch replaces its own files.  Then only the receipt
+    ``receipts`` is a folder written by ``store_receipts``, of which a batch shuffles
+    only its own days, and ``targets`` the result of ``analyte_lookup``.  The batch's
+    fact rows go to a ledger partitioned by receipt date and batch label, so
+    rerunning a batch replaces its own files.  Then only the receipt
     dates the batch touches are re-summed from the ledger, counting each result
     once however often it was delivered, and rewritten in the summary (dynamic
     partition overwrite).  The summary keeps exact sums, not rounded values.
     """
     ledger_path, summary_path = f"{state_root}/ledger", f"{state_root}/summary"
-    rows = (with_receipt(batch_results.select(*fact_ops.RESULT_COLUMNS).distinct(), receipts)
-            .join(targets, "analyte_code"))
-    fresh = (fact_ops.with_turnaround(rows)
-             .select("result_id", utc_date("received_ts").alias("received_date"), "tat_us", "hit")
-             .withColumn("load_batch", F.lit(batch_label)))
-    write_parquet(fresh, ledger_path, partition_by=["received_date", "load_batch"], dynamic=True)
+    with received(batch_results.select(*fact_ops.RESULT_COLUMNS).distinct(), receipts) as rows:
+        fresh = (fact_ops.with_turnaround(rows.join(targets, "analyte_code"))
+                 .select("result_id", utc_date("received_ts").alias("received_date"), "tat_us", "hit")
+                 .withColumn("load_batch", F.lit(batch_label)))
+        write_parquet(fresh, ledger_path, partition_by=["received_date", "load_batch"], dynamic=True)
     ledger = spark.read.parquet(ledger_path)
     touched = ledger.where(F.col("load_batch") == batch_label).select("received_date").distinct()
     # The receipt dates of one batch, broadcast only after the row-count check.

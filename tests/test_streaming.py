@@ -59,6 +59,17 @@ def test_batch_reads_only_its_receipts(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
 
 
+def test_batch_shuffles_only_receipts_of_its_days(spark, tmp_path):
+    """Late results, those without a time and those verified before receipt still find their specimen."""
+    path = store(spark, [(i, 24 * i) for i in range(40)], f"{tmp_path}/receipts")
+    at = lambda day: START + dt.timedelta(days=day, hours=1)
+    batch = spark.createDataFrame([(5, at(5)), (5, at(5)), (6, at(7)), (7, at(20)), (8, None), (9, at(6)), (99, at(5)), (None, at(5))],
+                                  "specimen_id long, verified_ts timestamp")
+    with receipts.received(batch, path) as found:
+        assert sorted(r["specimen_id"] for r in found.collect()) == [5, 5, 6, 7, 8, 9]
+    assert sorted(r["specimen_id"] for r in receipts.receipts_around(batch.where("specimen_id = 5"), path).collect()) == [4, 5]
+
+
 def test_any_row_closes_hours(spark, tmp_path):
     """The clock also follows results that have no specimen; batches add up across restarts."""
     path = store(spark, [(1, 0), (2, 0)], f"{tmp_path}/receipts")
