@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from labtat.session import TASK_SHARE, scratch_folder
+from labtat import session
+from labtat.session import FIRST_PARTITIONS, TASK_SHARE, scratch_folder
 from labtat.sources import database, versioned
 from labtat.sources.schemas import RESULTS
 from labtat.sources.tables import SchemaMismatch, load_tables, read_table
@@ -81,3 +82,21 @@ def test_larger_tables_make_more_tasks(spark, odd):
         assert spark.conf.get(key) in ("5m", "5242880b")
     finally:
         spark.conf.set(key, before) if before else spark.conf.unset(key)
+
+
+def test_larger_tables_make_more_shuffle_partitions(spark, odd, monkeypatch):
+    """Few partitions in the session's settings do not make a task's share grow with the tables."""
+    before = spark.conf.get(FIRST_PARTITIONS, None)
+    try:
+        spark.conf.unset(FIRST_PARTITIONS)
+        load_tables(spark, odd)
+        assert spark.conf.get(FIRST_PARTITIONS, None) is None  # small tables need no more than the session has
+        monkeypatch.setattr(session, "STORED_SHARE", 1000)
+        load_tables(spark, odd)
+        most = int(spark.conf.get(FIRST_PARTITIONS))
+        assert most > int(spark.conf.get("spark.sql.shuffle.partitions"))
+        monkeypatch.setattr(session, "STORED_SHARE", 2000)
+        load_tables(spark, odd)
+        assert int(spark.conf.get(FIRST_PARTITIONS)) == most
+    finally:
+        spark.conf.set(FIRST_PARTITIONS, before) if before else spark.conf.unset(FIRST_PARTITIONS)
