@@ -35,7 +35,8 @@ def with_receipt(results: DataFrame, path: str) -> DataFrame:
     spark = results.sparkSession
     ranges = results.select(F.shiftright("specimen_id", RANGE_BITS)).distinct().collect()
     receipts = spark.read.schema(SCHEMA).parquet(path).where(F.col("id_range").isin([r[0] for r in ranges]))
-    return results.join(receipts.drop("id_range"), "specimen_id")
+    # Merged, as a broadcast for every batch would add up in Spark's driver.
+    return results.join(receipts.drop("id_range").hint("merge"), "specimen_id")
 
 
 def receipts_around(results: DataFrame, path: str) -> DataFrame:
@@ -54,7 +55,6 @@ def received(results: DataFrame, path: str) -> Iterator[DataFrame]:
     no others are shuffled; only results left over are looked up among all.
     """
     with scratch_folder(results.sparkSession, "receipts") as folder:
-        # Merged, as a broadcast for every batch would add up in Spark's driver.
         looked_up = results.join(receipts_around(results, path).hint("merge"), "specimen_id", "left")
         write_parquet(looked_up, folder)
         rows = results.sparkSession.read.schema(looked_up.schema).parquet(folder)

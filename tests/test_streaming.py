@@ -59,6 +59,14 @@ def test_batch_reads_only_its_receipts(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
 
 
+def test_receipts_are_not_broadcast_per_batch(spark, tmp_path, capsys):
+    """Even a small store of receipts is merged: copies of it for every batch would add up in Spark's driver."""
+    path = store(spark, [(1, 0), (2, 3)], f"{tmp_path}/receipts")
+    receipts.with_receipt(spark.createDataFrame([(7, 1)], "result_id long, specimen_id long"), path).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_batch_shuffles_only_receipts_of_its_days(spark, tmp_path):
     """Late results, those without a time and those verified before receipt still find their specimen."""
     path = store(spark, [(i, 24 * i) for i in range(40)], f"{tmp_path}/receipts")
