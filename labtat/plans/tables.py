@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from labtat.functions.rounding import mean_minutes, pct, sum_us
 from labtat.functions.time import utc_date
 from labtat.operators import fact as fact_ops
-from labtat.operators.joins import broadcast_if_small
 from labtat.operators.maintenance import assign_keys, merge_by_key
 from labtat.operators.receipts import received
 from labtat.sources.sinks import write_parquet
@@ -42,7 +41,7 @@ def update_daily_sla(spark: SparkSession, state_root: str, batch_results: DataFr
                      receipts: str, targets: DataFrame, batch_label: str) -> None:
     """Fold one load batch of results into the stored daily SLA summary.
 
-    ``receipts`` is a folder written by ``store_receipts``, of which a batch shuffles
+    ``receipts`` is a folder written by ``store_receipts``, of which a batch reads
     only its own days, and ``targets`` the result of ``analyte_lookup``.  The batch's
     fact rows go to a ledger partitioned by receipt date and batch label, so
     rerunning a batch replaces its own files.  Then only the receipt
@@ -51,15 +50,15 @@ def update_daily_sla(spark: SparkSession, state_root: str, batch_results: DataFr
     partition overwrite).  The summary keeps exact sums, not rounded values.
     """
     ledger_path, summary_path = f"{state_root}/ledger", f"{state_root}/summary"
-    with received(batch_results.select(*fact_ops.RESULT_COLUMNS).distinct(), receipts) as rows:
+    with received(batch_results.select(*fact_ops.RESULT_COLUMNS), receipts, distinct=True) as rows:
         fresh = (fact_ops.with_turnaround(rows.join(targets, "analyte_code"))
                  .select("result_id", utc_date("received_ts").alias("received_date"), "tat_us", "hit")
                  .withColumn("load_batch", F.lit(batch_label)))
         write_parquet(fresh, ledger_path, partition_by=["received_date", "load_batch"], dynamic=True)
-    ledger = spark.read.parquet(ledger_path)
-    touched = ledger.where(F.col("load_batch") == batch_label).select("received_date").distinct()
-    # The receipt dates of one batch, broadcast only after the row-count check.
-    counted = (ledger.join(broadcast_if_small(touched), "received_date")
+    ledger = spark.read.schema(fresh.schema).parquet(ledger_path)
+    touched = ledger.where(F.col("load_batch") == batch_label).select("received_date").distinct().collect()
+    # Named dates let the reader open their folders only.
+    counted = (ledger.where(F.col("received_date").isin([r[0] for r in touched]))
                .dropDuplicates(["received_date", "result_id"]))
     sums = counted.groupBy("received_date").agg(
         sum_us(F.col("tat_us")).alias("sum_us"), F.count(F.lit(1)).alias("n"),

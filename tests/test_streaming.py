@@ -3,7 +3,11 @@
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from labtat.operators import receipts
+from labtat.operators.fact import analyte_lookup
+from labtat.plans import tables
 from labtat.sources.schemas import RESULTS
 from labtat.streaming import live
 
@@ -75,9 +79,45 @@ def test_batch_shuffles_only_receipts_of_its_days(spark, tmp_path):
                                   "specimen_id long, verified_ts timestamp")
     with receipts.received(batch, path) as found:
         assert sorted(r["specimen_id"] for r in found.collect()) == [5, 5, 6, 7, 8, 9]
+    with receipts.received(batch, path, distinct=True) as found:
+        assert sorted(r["specimen_id"] for r in found.collect()) == [5, 6, 7, 8, 9]
     assert sorted(r["specimen_id"] for r in receipts.receipts_around(batch.where("specimen_id = 5"), path).collect()) == [4, 5]
 
 
+def test_lookup_skips_receipts_of_other_days_and_ids(spark, tmp_path):
+    """Files are sorted by day and id, and both lookups give the reader limits by which it skips pages."""
+    path = store(spark, [(i, 24 * (i % 7)) for i in range(40)], f"{tmp_path}/receipts")
+    for file in {r[0] for r in spark.read.parquet(path).selectExpr("_metadata.file_path").collect()}:
+        stored = [(r["received_day"], r["specimen_id"]) for r in spark.read.parquet(file).collect()]
+        assert stored == sorted(stored)
+    pushed = lambda df: re.search(r"PushedFilters: \[.*?\], ReadSchema", df._jdf.queryExecution().executedPlan().toString()).group()
+    batch = spark.createDataFrame([(5, START), (9, START), (None, None)], "specimen_id long, verified_ts timestamp")
+    assert "received_day" in pushed(receipts.receipts_around(batch, path))
+    found = receipts.with_receipt(batch, path)
+    assert "GreaterThanOrEqual(specimen_id,5)" in pushed(found) and "LessThanOrEqual(specimen_id,9)" in pushed(found)
+    assert sorted(r["specimen_id"] for r in found.collect()) == [5, 9]
+    # More spans than are worth a condition each: the folders are read whole.
+    wide = spark.range(receipts.MOST_SPANS + 1).select((F.col("id") * (1 << receipts.RANGE_BITS) + 3).alias("specimen_id"))
+    assert [r["specimen_id"] for r in receipts.with_receipt(wide, path).collect()] == [3]
+
+
+def test_daily_summary_over_odd_batches(spark, tmp_path):
+    """Repeated, late and unmatched results and null keys; made-up rows of (result, specimen, minutes after receipt)."""
+    path, root = store(spark, [(1, 0), (2, 24), (3, 48)], f"{tmp_path}/receipts"), f"{tmp_path}/daily"
+    analytes = spark.createDataFrame([("CMP", "chem", 60)], "analyte_code string, bench string, tat_target_minutes int")
+    first = [(10, 1, 30), (10, 1, 30), (11, 2, 90), (12, 99, 5), (13, None, 5), (14, 3, None)]
+    late = [(10, 1, 30), (15, 1, 7 * 1440), (16, 2, 60)]
+
+    def load(rows, label) -> list[tuple]:
+        made = [(r, s, "CMP", None, None, "N", None if m is None else START + dt.timedelta(days=(s or 1) - 1, minutes=m), START)
+                for r, s, m in rows]
+        tables.update_daily_sla(spark, root, spark.createDataFrame(made, RESULTS), path, analyte_lookup(analytes), label)
+        return [(r["received_date"].day, r["n"], r["misses"]) for r in tables.read_daily_sla(spark, root).collect()]
+
+    assert load(first, "a") == [(3, 1, 0), (4, 1, 1), (5, 1, 1)]
+    assert load(late, "b") == load(late, "b") == [(3, 2, 1), (4, 2, 1), (5, 1, 1)]
+
+
 def test_any_row_closes_hours(spark, tmp_path):
     """The clock also follows results that have no specimen; batches add up across restarts."""
     path = store(spark, [(1, 0), (2, 0)], f"{tmp_path}/receipts")
